@@ -43,8 +43,14 @@ def measure_aggregates(voltage: str = "voltage", clipped: Column | None = None)
     ]
 
 
-def finish_metrics(agg: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, keys=("window_start", "device_id", "channel_id")) -> DataFrame:
-    """Derive range, noise, SNR and the label from the aggregates, and order the columns."""
+def finish_metrics(
+    agg: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    keys=("window_start", "device_id", "channel_id"),
+    extra_names: tuple[str, ...] = (),
+) -> DataFrame:
+    """Derive range, noise, SNR and the label from the aggregates, and order the columns
+    (``extra_names`` are kept after them)."""
     noise = noise_level(F.col("_stddev"), F.col("min_voltage"), F.col("max_voltage"))
     out = (
         agg.withColumn("peak_to_peak", F.col("max_voltage") - F.col("min_voltage"))
@@ -55,7 +61,7 @@ def finish_metrics(agg: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS,
         )
     )
     measures = [c for c in METRIC_COLUMNS if c not in ("window_start", "device_id", "channel_id")]
-    return out.select(*keys, *measures)
+    return out.select(*keys, *measures, *extra_names)
 
 
 def window_metrics(
@@ -64,12 +70,15 @@ def window_metrics(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     clipped: Column | None = None,
     assume_valid: bool = False,
+    extra: dict[str, Column] | None = None,
+    extra_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per tumbling window, device and channel: count, mean, RMS, extremes, range, noise, SNR,
     clipping count and quality label.  Ids compare exactly.  An empty window gives no row.
 
     ``clipped`` overrides the clipping rule (for example per-sample rails); by default a code at
-    or below 0 or at or above ``thresholds.max_code`` is clipped.
+    or below 0 or at or above ``thresholds.max_code`` is clipped.  ``extra`` adds named aggregates
+    computed in the same pass over ``extra_columns`` of the samples; they follow the metrics.
     """
     samples = raw if assume_valid else valid_samples(raw)
     if clipped is None:
@@ -81,11 +90,12 @@ def window_metrics(
             "channel_id",
             "voltage",
             clipped.alias("_clipped"),
+            *extra_columns,
         )
         .groupBy("window_start", "device_id", "channel_id")
-        .agg(*measure_aggregates(clipped=F.col("_clipped")))
+        .agg(*measure_aggregates(clipped=F.col("_clipped")), *[c.alias(n) for n, c in (extra or {}).items()])
     )
-    return finish_metrics(agg, thresholds)
+    return finish_metrics(agg, thresholds, extra_names=tuple((extra or {}).keys()))
 
 
 def metrics_ordered(metrics: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 import pytest
 
 from adcwatch.session import build_session
@@ -48,33 +47,12 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def duck_frame(tables_dir: str, sql: str) -> pd.DataFrame:
-    return duck(tables_dir).execute(sql).df()
-
-
-def _norm(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            out[c] = out[c].astype("datetime64[us]").astype("int64").where(out[c].notna(), None)
-        elif pd.api.types.is_bool_dtype(out[c]):
-            out[c] = out[c].astype(object)
-    return out
-
-
-def _sort_key(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+def _key(v):
+    if v is None:
         return (0, "")
     if isinstance(v, float):
-        return (1, f"{v:.5e}")
-    return (1, str(v))
-
-
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    df = _norm(df)
-    rows = [tuple(None if (x is None or (not isinstance(x, str) and pd.isna(x) and not isinstance(x, float))) else x for x in r)
-            for r in df.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple(_sort_key(x) for x in r))
+        return (1, "nan") if math.isnan(v) else (2, f"{v:.5e}")
+    return (3, str(v))
 
 
 def _same(a, b, rel: float) -> bool:
@@ -88,14 +66,18 @@ def _same(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    """Multiset equality of two frames with a relative tolerance on doubles."""
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a, e = rows_of(actual), rows_of(expected)
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
+    """Multiset equality of two row lists with a relative tolerance on doubles."""
+    a = sorted(actual, key=lambda r: tuple(_key(x) for x in r))
+    e = sorted(expected, key=lambda r: tuple(_key(x) for x in r))
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
-        assert all(_same(x, y, rel) for x, y in zip(ra, re_)), f"{ra} != {re_}"
+        assert len(ra) == len(re_) and all(_same(x, y, rel) for x, y in zip(ra, re_)), f"{ra} != {re_}"
 
 
 def assert_matches_sql(df, tables_dir: str, sql: str, rel: float = 1e-9) -> None:
-    assert_same_rows(df.toPandas(), duck_frame(tables_dir, sql), rel)
+    cur = duck(tables_dir).execute(sql)
+    names = [d[0] for d in cur.description]
+    expected = cur.fetchall()
+    assert df.columns == names, (df.columns, names)
+    assert_same_rows([tuple(r) for r in df.collect()], expected, rel)
