@@ -54,7 +54,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def replace_table(df: DataFrame, target: str, partition_by=None, keep_previous: bool = True) -> str | None:
+def replace_table(df: DataFrame, target: str, partition_by=None) -> str | None:
     """Write ``df`` completely to a staging folder next to ``target``, then swap it in.
 
     The swap is two renames; the previous contents move aside to ``<target>.prev-<run>`` and
