@@ -39,3 +39,14 @@ def day_of(ts) -> Column:
 
 def plus_seconds(ts, seconds) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), _c(ts))
+
+
+def as_instant(ts) -> Column:
+    """A naive timestamp as the instant it names in UTC (``timestamp``), independent of the
+    session time zone.  Streaming watermarks need this type."""
+    return F.timestamp_micros(micros_between(F.expr(EPOCH_NTZ), _c(ts)))
+
+
+def as_naive(instant) -> Column:
+    """Inverse of ``as_instant``: a UTC instant back to the naive ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(instant)), F.expr(EPOCH_NTZ))

@@ -184,11 +184,16 @@ def channel_correlation(valid: DataFrame) -> DataFrame:
     pairs = a.join(b, ["device_id", "event_time"]).where(F.col("channel_a") < F.col("channel_b"))
     agg = pairs.groupBy("device_id", "channel_a", "channel_b").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("va", "vb").alias("_r"),
-        (F.min("va") < F.max("va")).alias("_var_a"),
-        (F.min("vb") < F.max("vb")).alias("_var_b"),
-    )
-    r = F.when((F.col("pairs") >= 2) & F.col("_var_a") & F.col("_var_b"), F.col("_r"))
+        F.covar_pop("va", "vb").alias("_cov"),
+        F.var_pop("va").alias("_var_a"),
+        F.var_pop("vb").alias("_var_b"),
+        (F.min("va") < F.max("va")).alias("_varies_a"),
+        (F.min("vb") < F.max("vb")).alias("_varies_b"),
+    )
+    # Pearson's r from the co-moments; the division runs only where both sides vary, because
+    # Spark's own corr aggregate divides by zero under ANSI mode for a constant side.
+    varies = (F.col("pairs") >= 2) & F.col("_varies_a") & F.col("_varies_b") & (F.col("_var_a") > 0) & (F.col("_var_b") > 0)
+    r = F.when(varies, F.col("_cov") / F.sqrt(F.col("_var_a") * F.col("_var_b")))
     return agg.select("device_id", "channel_a", "channel_b", "pairs", r.alias("correlation"))
 
 

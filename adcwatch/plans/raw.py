@@ -207,8 +207,10 @@ l AS (SELECT device_id, channel_id, lag(event_time) OVER (PARTITION BY device_id
 SELECT device_id, channel_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
 FROM l WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 1000000"""
 
-CAPTURE_SESSION_METRICS_SQL = f"""
-WITH t AS (SELECT DISTINCT device_id, channel_id, event_time FROM {V} v),
+def capture_sessions_sql(source: str = V) -> str:
+    """DuckDB statement of the capture-session metrics over ``source`` (valid samples)."""
+    return f"""
+WITH t AS (SELECT DISTINCT device_id, channel_id, event_time FROM {source} v),
 g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1000000
                      THEN 1 ELSE 0 END AS new FROM t WINDOW w AS (PARTITION BY device_id, channel_id ORDER BY event_time)),
 s AS (SELECT *, sum(new) OVER (PARTITION BY device_id, channel_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM g),
@@ -216,7 +218,7 @@ a AS (SELECT v.device_id, v.channel_id, s.session, min(v.event_time) AS session_
              count(*) AS samples_count, avg(voltage) AS mean_voltage, sqrt(avg(voltage * voltage)) AS rms_voltage,
              min(voltage) AS min_voltage, max(voltage) AS max_voltage, stddev_samp(voltage) AS sd,
              CAST(count_if(adc_value <= 0 OR adc_value >= 4095) AS BIGINT) AS clipping_count
-      FROM {V} v JOIN s USING (device_id, channel_id, event_time) GROUP BY 1, 2, 3),
+      FROM {source} v JOIN s USING (device_id, channel_id, event_time) GROUP BY 1, 2, 3),
 b AS (SELECT *, max_voltage - min_voltage AS peak_to_peak,
              CASE WHEN max_voltage > min_voltage THEN coalesce(sd, 0e0) ELSE 0e0 END AS noise_level FROM a),
 c AS (SELECT *, CASE WHEN noise_level > 0 THEN 20e0 * log10(rms_voltage / noise_level) ELSE 0e0 END AS snr_db FROM b)
@@ -226,6 +228,9 @@ SELECT device_id, channel_id, session_start, session_end, samples_count, mean_vo
             WHEN peak_to_peak < 0.1e0 THEN 'signal_loss' ELSE 'normal' END AS quality_label
 FROM c"""
 
+
+CAPTURE_SESSION_METRICS_SQL = capture_sessions_sql()
+
 CLIPPING_EPISODES_SQL = f"""
 WITH o AS (SELECT device_id, channel_id, event_time, (adc_value <= 0 OR adc_value >= 4095) AS c,
                   row_number() OVER (PARTITION BY device_id, channel_id ORDER BY event_time, sample_index, batch_id) AS i
