@@ -1,8 +1,7 @@
-"""Per-series operators over window rows (one row per series and second at most).
+"""Per-series operators over window rows (one row per series and window).
 
-They use window functions partitioned by series and ordered by time.  A series contributes at
-most one row per window, so a partition holds at most (time span / window length) rows however
-many samples the series has; Spark sorts and, if needed, spills them.
+Ordering work goes through ``adcwatch.operators.ordered`` or day partitions, so no task holds a
+whole series' history.
 """
 
 from __future__ import annotations
@@ -12,75 +11,86 @@ from pyspark.sql import functions as F
 
 from adcwatch.config import CLIPPING, DEFAULT_THRESHOLDS, NOISY, NORMAL, SIGNAL_LOSS
 from adcwatch.functions.time import EPOCH_NTZ, micros_between, plus_seconds
+from adcwatch.operators import ordered
 
 SERIES = ("device_id", "channel_id")
 
 
-def _by_time(order="window_start"):
-    return Window.partitionBy(*SERIES).orderBy(order)
-
-
 def label_transitions(windows: DataFrame) -> DataFrame:
     """Windows whose label differs from the series' previous window (however far back)."""
-    w = _by_time()
-    prev = windows.select(
-        *SERIES,
-        "window_start",
-        F.lag("window_start").over(w).alias("previous_window_start"),
-        F.lag("quality_label").over(w).alias("previous_label"),
-        "quality_label",
+    prev = ordered.shift(
+        windows.select(*SERIES, "window_start", "quality_label"), SERIES, "window_start", ["window_start", "quality_label"]
+    )
+    return prev.where(
+        F.col("prev_window_start").isNotNull() & (F.col("prev_quality_label") != F.col("quality_label"))
+    ).select(
+        *SERIES, "window_start", F.col("prev_window_start").alias("previous_window_start"),
+        F.col("prev_quality_label").alias("previous_label"), "quality_label",
     )
-    return prev.where(F.col("previous_window_start").isNotNull() & (F.col("previous_label") != F.col("quality_label")))
 
 
 def alert_state_changes(windows: DataFrame, min_snr_db: float = DEFAULT_THRESHOLDS.min_snr_db) -> DataFrame:
     """'firing' at a low-SNR window after a window that is not low (or none), 'resolved' at a
     window that is not low after a low one."""
-    w = _by_time()
-    low = F.col("snr_db") < min_snr_db
-    flagged = windows.select(*SERIES, "window_start", "snr_db", low.alias("low"), F.lag(low).over(w).alias("prev_low"))
-    state = (
-        F.when(F.col("low") & ~F.coalesce(F.col("prev_low"), F.lit(False)), F.lit("firing"))
-        .when(~F.col("low") & F.coalesce(F.col("prev_low"), F.lit(False)), F.lit("resolved"))
-    )
-    return flagged.select(*SERIES, "window_start", state.alias("state"), "snr_db").where(F.col("state").isNotNull())
+    flagged = windows.select(*SERIES, "window_start", "snr_db", (F.col("snr_db") < min_snr_db).alias("low"))
+    prev = ordered.shift(flagged, SERIES, "window_start", ["low"])
+    was_low = F.coalesce(F.col("prev_low"), F.lit(False))
+    state = F.when(F.col("low") & ~was_low, F.lit("firing")).when(~F.col("low") & was_low, F.lit("resolved"))
+    return prev.select(*SERIES, "window_start", state.alias("state"), "snr_db").where(F.col("state").isNotNull())
 
 
 def anomaly_episodes(windows: DataFrame, window_seconds: int = 1) -> DataFrame:
     """Maximal runs of non-normal windows on consecutive window starts, per series, with their
-    length and label mix.  A missing window or a normal one ends a run."""
-    w = _by_time()
+    length and label mix.  A missing window or a normal one ends a run.
+
+    Numbering the non-normal windows of a series in time order, a run is the set of windows
+    whose (window index - running number) is constant, so each run is one group of a plain
+    aggregation; the running number comes from ``ordered.running_sum``.
+    """
     bad = windows.where(F.col("quality_label") != NORMAL).select(*SERIES, "window_start", "quality_label")
-    prev = F.lag("window_start").over(w)
-    starts = bad.withColumn(
-        "new_episode",
-        (prev.isNull() | (plus_seconds(prev, window_seconds) != F.col("window_start"))).cast("int"),
-    )
-    numbered = starts.withColumn("episode", F.sum("new_episode").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*SERIES, "episode").agg(
+    numbered = ordered.running_sum(bad, SERIES, "window_start", F.lit(1), "_n")
+    index = F.floor(micros_between(F.expr(EPOCH_NTZ), F.col("window_start")) / F.lit(window_seconds * 1_000_000))
+    keyed = numbered.withColumn("_run", index - F.col("_n"))
+    return keyed.groupBy(*SERIES, "_run").agg(
         F.min("window_start").alias("episode_start"),
         plus_seconds(F.max("window_start"), window_seconds).alias("episode_end"),
         F.count(F.lit(1)).alias("windows"),
         F.count_if(F.col("quality_label") == CLIPPING).alias("clipping_windows"),
         F.count_if(F.col("quality_label") == NOISY).alias("noisy_windows"),
         F.count_if(F.col("quality_label") == SIGNAL_LOSS).alias("signal_loss_windows"),
-    ).drop("episode")
+    ).drop("_run")
 
 
 def rolling_snr_baseline(windows: DataFrame, lookback_seconds: int = 300) -> DataFrame:
     """Each window's SNR scored against the same series' windows starting in the preceding
-    ``lookback_seconds`` (the window itself excluded)."""
-    t = windows.withColumn("_t", micros_between(F.expr(EPOCH_NTZ), F.col("window_start")))
+    ``lookback_seconds`` (the window itself excluded).
+
+    Windows are partitioned by series and day; the last ``lookback_seconds`` of each day are
+    copied into the next day's partition as context rows, so every frame is complete while no
+    partition holds more than one day (plus the look-back) of a series.
+    """
+    if lookback_seconds > 86400:
+        raise ValueError("look-back longer than a day")
+    look = lookback_seconds * 1_000_000
+    t = windows.withColumn("_t", micros_between(F.expr(EPOCH_NTZ), F.col("window_start"))).withColumn(
+        "_day", F.to_date("window_start")
+    )
+    next_midnight = micros_between(F.expr(EPOCH_NTZ), F.date_add("_day", 1).cast("timestamp_ntz"))
+    own = t.withColumn("_bucket", F.col("_day")).withColumn("_own", F.lit(True))
+    context = t.where(F.col("_t") >= next_midnight - F.lit(look)).withColumn("_bucket", F.date_add("_day", 1)).withColumn(
+        "_own", F.lit(False)
+    )
     # The half-open [t - lookback, t) is the closed frame [t - lookback, t - 1 microsecond].
-    frame = Window.partitionBy(*SERIES).orderBy("_t").rangeBetween(-lookback_seconds * 1_000_000, -1)
-    scored = t.select(
+    frame = Window.partitionBy(*SERIES, "_bucket").orderBy("_t").rangeBetween(-look, -1)
+    scored = own.unionByName(context).select(
         "window_start",
         *SERIES,
         "snr_db",
+        "_own",
         F.count("snr_db").over(frame).alias("prior_windows"),
         F.avg("snr_db").over(frame).alias("prior_mean_snr"),
         F.stddev_samp("snr_db").over(frame).alias("prior_std_snr"),
-    )
+    ).where("_own").drop("_own")
     z = F.when(F.col("prior_std_snr").isNotNull() & (F.col("prior_std_snr") != 0), (F.col("snr_db") - F.col("prior_mean_snr")) / F.col("prior_std_snr"))
     return scored.withColumn("z_score", z)
 

@@ -2,8 +2,8 @@
 
 A series can hold a third of all samples, so none of these partitions samples by series alone.
 Samples are first reduced to one row per (series, second) - an aggregation whose group key
-includes the second and therefore spreads evenly - and only those per-second rows are ordered
-per series.  A series has at most one such row per second of data.
+includes the second and therefore spreads evenly - and those per-second rows are then ordered
+through ``adcwatch.operators.ordered``, which works in (series, day) partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adcwatch.config import DEFAULT_THRESHOLDS, Thresholds
 from adcwatch.functions.rules import clipping_flag, noise_level, quality_label, snr_db
 from adcwatch.functions.time import epoch_seconds, plus_seconds, seconds_between
+from adcwatch.operators import ordered
 from adcwatch.operators.metrics import window_start
 
 SERIES = ("device_id", "channel_id")
@@ -33,9 +34,9 @@ def capture_gaps(valid: DataFrame, max_gap_seconds: float = 1.0) -> DataFrame:
     """
     if max_gap_seconds < 1.0:
         raise ValueError("gaps shorter than one second need per-sample ordering")
-    secs = _per_second(valid)
-    w = Window.partitionBy(*SERIES).orderBy("sec")
-    prev = secs.select(*SERIES, F.lag("hi").over(w).alias("gap_start"), F.col("lo").alias("gap_end"))
+    prev = ordered.shift(_per_second(valid), SERIES, "sec", ["hi"]).select(
+        *SERIES, F.col("prev_hi").alias("gap_start"), F.col("lo").alias("gap_end")
+    )
     gaps = prev.where(F.col("gap_start").isNotNull()).withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     return gaps.where(F.col("gap_seconds") > max_gap_seconds)
 
@@ -63,12 +64,13 @@ def capture_sessions(valid: DataFrame, gap_seconds: float = 1.0, thresholds: Thr
         F.max(v).alias("vmax"),
         F.count_if(clipping_flag(max_code=thresholds.max_code)).alias("clip"),
     )
-    w = Window.partitionBy(*SERIES).orderBy("sec")
-    prev_hi = F.lag("hi").over(w)
+    prev_hi = F.col("prev_hi")
     new = (prev_hi.isNull() | (seconds_between(prev_hi, F.col("lo")) > gap_seconds)).cast("int")
-    numbered = secs.withColumn("_new", new).withColumn("session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ws = Window.partitionBy(*SERIES, "session")
-    centred = numbered.withColumn("_mean", F.sum("s").over(ws) / F.sum("n").over(ws)).withColumn(
+    flagged = ordered.shift(secs, SERIES, "sec", ["hi"]).withColumn("_new", new)
+    numbered = ordered.running_sum(flagged, SERIES, "sec", "_new", "session")
+    # Session means by aggregation, joined back (adaptive execution splits a very long session).
+    means = numbered.groupBy(*SERIES, "session").agg((F.sum("s") / F.sum("n")).alias("_mean"))
+    centred = numbered.join(means, [*SERIES, "session"]).withColumn(
         "_dev", F.col("m2") + F.col("n") * (F.col("m") - F.col("_mean")) * (F.col("m") - F.col("_mean"))
     )
     agg = centred.groupBy(*SERIES, "session").agg(
@@ -113,14 +115,14 @@ def clipping_episodes(valid: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     in_sec = Window.partitionBy(*SERIES, "sec").orderBy("event_time", "sample_index", "batch_id")
     whole_sec = Window.partitionBy(*SERIES, "sec")
     prev = F.lag("clipped").over(in_sec)
-    ordered = (
+    positioned = (
         samples.withColumn("o", F.row_number().over(in_sec))
         .withColumn("n", F.count(F.lit(1)).over(whole_sec))
         .withColumn("_start", (F.col("clipped") & ~F.coalesce(prev, F.lit(False))).cast("int"))
         .withColumn("run", F.sum("_start").over(in_sec.rowsBetween(Window.unboundedPreceding, 0)))
     )
     runs = (
-        ordered.where("clipped")
+        positioned.where("clipped")
         .groupBy(*SERIES, "sec", "run")
         .agg(F.count(F.lit(1)).alias("len"), F.min("o").alias("first_o"), F.max("o").alias("last_o"), F.first("n").alias("n"))
         .withColumn("leading", F.col("first_o") == 1)
@@ -131,22 +133,25 @@ def clipping_episodes(valid: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
         F.bool_or("trailing").alias("last_clipped"),
         F.bool_or(F.col("leading") & F.col("trailing")).alias("all_clipped"),
     )
-    occupied = ordered.groupBy(*SERIES, "sec").agg(F.count(F.lit(1)).alias("_n"))
+    occupied = positioned.groupBy(*SERIES, "sec").agg(F.count(F.lit(1)).alias("_n"))
     secs = occupied.join(per_run_sec, [*SERIES, "sec"], "left").select(
         *SERIES, "sec",
         F.coalesce("leading_len", F.lit(0)).alias("leading_len"),
         F.coalesce("last_clipped", F.lit(False)).alias("last_clipped"),
         F.coalesce("all_clipped", F.lit(False)).alias("all_clipped"),
     )
-    by_sec = Window.partitionBy(*SERIES).orderBy("sec")
+    # A block is a run of seconds clipped throughout plus the first second after it that is
+    # not; a trailing run extends through the leading runs of the rest of its block.
     brk = (~F.col("all_clipped")).cast("int")
-    blocks = secs.withColumn(
-        "blk", F.sum(brk).over(by_sec.rowsBetween(Window.unboundedPreceding, 0)) - brk
-    ).withColumn("prev_last_clipped", F.coalesce(F.lag("last_clipped").over(by_sec), F.lit(False)))
-    in_block = Window.partitionBy(*SERIES, "blk").orderBy("sec").rowsBetween(0, Window.unboundedFollowing)
-    cont = blocks.withColumn("cont", F.sum("leading_len").over(in_block))
-    stitched = cont.withColumn("next_cont", F.coalesce(F.lead("cont").over(by_sec), F.lit(0))).select(
-        *SERIES, "sec", "prev_last_clipped", "next_cont"
+    prev = ordered.shift(secs, SERIES, "sec", ["last_clipped"]).withColumn(
+        "prev_last_clipped", F.coalesce(F.col("prev_last_clipped"), F.lit(False))
+    ).withColumn("_brk", brk)
+    blocks = ordered.running_sum(prev, SERIES, "sec", "_brk", "_brk_upto").withColumn("blk", F.col("_brk_upto") - F.col("_brk"))
+    summed = ordered.running_sum(blocks, SERIES, "sec", "leading_len", "_c")
+    block_end = summed.groupBy(*SERIES, "blk").agg(F.max("_c").alias("_c_end"))
+    cont = summed.join(block_end, [*SERIES, "blk"]).withColumn("cont", F.col("_c_end") - (F.col("_c") - F.col("leading_len")))
+    stitched = ordered.shift(cont, SERIES, "sec", ["cont"], prefix="next_", forward=True).select(
+        *SERIES, "sec", "prev_last_clipped", F.coalesce(F.col("next_cont"), F.lit(0)).alias("next_cont")
     )
     continues = F.col("leading") & F.col("prev_last_clipped")
     scored = runs.join(stitched, [*SERIES, "sec"]).select(
