@@ -131,3 +131,46 @@ def snr_percentiles_by_model(windows: DataFrame, devices: DataFrame, accuracy: i
         .agg(F.count(F.lit(1)).alias("windows"), q.alias("q"))
         .select("model", "windows", F.col("q")[0].alias("p50_snr"), F.col("q")[1].alias("p90_snr"))
     )
+
+
+def sample_rate_mismatch(batch_rates: DataFrame, devices: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Batch channels whose measured sample rate differs from the current registration's
+    ``sample_rate_hz`` by more than ``tolerance`` (relative).  Works on the per-batch rates, one
+    row per batch and channel, joined with the registry after a size check."""
+    reg = current_registration(devices, ("sample_rate_hz",)).select("device_id", F.col("sample_rate_hz").alias("registered_rate_hz"))
+    joined = batch_rates.where(F.col("effective_rate_hz").isNotNull()).join(broadcast_if_small(reg), "device_id")
+    deviation = (F.col("effective_rate_hz") - F.col("registered_rate_hz")) / F.col("registered_rate_hz")
+    return (
+        joined.where(F.col("registered_rate_hz") > 0)
+        .withColumn("relative_deviation", deviation)
+        .where(F.abs(F.col("relative_deviation")) > tolerance)
+        .select("batch_id", "device_id", "channel_id", "samples", "effective_rate_hz",
+                F.col("registered_rate_hz").cast("int").alias("registered_rate_hz"), "relative_deviation")
+    )
+
+
+def retired_device_activity(raw: DataFrame, devices: DataFrame) -> DataFrame:
+    """Devices whose current registration is retired but which sent samples after
+    ``retired_at``.  Samples are reduced per device before the join."""
+    reg = current_registration(devices, ("retired_at",)).where(F.col("retired_at").isNotNull())
+    joined = raw.select("device_id", "event_time").join(broadcast_if_small(reg), "device_id")
+    return (
+        joined.where(F.col("event_time") > F.col("retired_at"))
+        .groupBy("device_id", "retired_at")
+        .agg(F.count(F.lit(1)).alias("rows_after_retirement"), F.min("event_time").alias("first_event_after"),
+             F.max("event_time").alias("last_event_after"))
+    )
+
+
+def channel_count_mismatch(raw: DataFrame, devices: DataFrame) -> DataFrame:
+    """Registered devices whose samples carry more distinct channel ids (compared exactly, so
+    case variants count separately) than the current registration's ``channel_count``.  The
+    channels are reduced to distinct (device, channel) pairs first; a device has a handful."""
+    pairs = raw.where(F.col("device_id").isNotNull() & F.col("channel_id").isNotNull()).select("device_id", "channel_id").distinct()
+    observed = pairs.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("observed_channels"), F.sort_array(F.collect_list("channel_id")).alias("channel_ids")
+    )
+    reg = current_registration(devices, ("channel_count",)).select("device_id", F.col("channel_count").alias("registered_channels"))
+    return observed.join(broadcast_if_small(reg), "device_id").where(F.col("observed_channels") > F.col("registered_channels")).select(
+        "device_id", "registered_channels", "observed_channels", "channel_ids"
+    )

@@ -94,3 +94,45 @@ SELECT d.device_id, l.last_event_time,
        (epoch_us(ref.t) - epoch_us(l.last_event_time)) / 3600e6 AS silent_hours
 FROM d LEFT JOIN l USING (device_id), ref
 WHERE l.last_event_time IS NULL OR (epoch_us(ref.t) - epoch_us(l.last_event_time)) / 3600e6 > 24"""
+
+
+def sample_rate_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload batches whose measured sample rate is more than 5% off the registered rate."""
+    from adcwatch.plans.raw import batch_sample_rate
+
+    return reg.sample_rate_mismatch(batch_sample_rate(spark, tables_dir), devices(spark, tables_dir), 0.05)
+
+
+def retired_device_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retired devices that still sent samples after their decommissioning time."""
+    return reg.retired_device_activity(raw(spark, tables_dir), devices(spark, tables_dir))
+
+
+def channel_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices reporting more channel ids than their registration declares."""
+    return reg.channel_count_mismatch(raw(spark, tables_dir), devices(spark, tables_dir))
+
+
+SAMPLE_RATE_MISMATCH_SQL = f"""
+WITH v AS (SELECT * FROM adc_samples WHERE event_time IS NOT NULL AND device_id IS NOT NULL AND channel_id IS NOT NULL
+             AND adc_value IS NOT NULL AND voltage IS NOT NULL AND NOT isnan(voltage) AND batch_id IS NOT NULL),
+b AS (SELECT batch_id, device_id, channel_id, count(*) AS samples, count(DISTINCT event_time) AS d,
+             (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS span
+      FROM v GROUP BY 1, 2, 3 HAVING count(DISTINCT event_time) >= 2),
+r AS (SELECT b.batch_id, b.device_id, b.channel_id, b.samples, (b.d - 1) / b.span AS effective_rate_hz,
+             g.sample_rate_hz AS registered_rate_hz
+      FROM b JOIN ({CURRENT_REGISTRATION_SQL}) g USING (device_id) WHERE g.sample_rate_hz > 0)
+SELECT *, (effective_rate_hz - registered_rate_hz) / registered_rate_hz AS relative_deviation FROM r
+WHERE abs((effective_rate_hz - registered_rate_hz) / registered_rate_hz) > 0.05e0"""
+
+RETIRED_DEVICE_ACTIVITY_SQL = f"""
+SELECT s.device_id, g.retired_at, count(*) AS rows_after_retirement, min(s.event_time) AS first_event_after,
+       max(s.event_time) AS last_event_after
+FROM adc_samples s JOIN ({CURRENT_REGISTRATION_SQL}) g USING (device_id)
+WHERE g.retired_at IS NOT NULL AND s.event_time > g.retired_at GROUP BY 1, 2"""
+
+CHANNEL_COUNT_MISMATCH_SQL = f"""
+WITH o AS (SELECT device_id, count(DISTINCT channel_id) AS observed_channels, list_sort(list(DISTINCT channel_id)) AS channel_ids
+           FROM adc_samples WHERE device_id IS NOT NULL AND channel_id IS NOT NULL GROUP BY device_id)
+SELECT o.device_id, g.channel_count AS registered_channels, o.observed_channels, o.channel_ids
+FROM o JOIN ({CURRENT_REGISTRATION_SQL}) g USING (device_id) WHERE o.observed_channels > g.channel_count"""

@@ -14,6 +14,9 @@ CASES = [
     (registry.settings_mismatch, registry.SETTINGS_MISMATCH_SQL),
     (registry.site_quality_rollup, registry.SITE_QUALITY_ROLLUP_SQL),
     (registry.stale_devices, registry.STALE_DEVICES_SQL),
+    (registry.sample_rate_mismatch, registry.SAMPLE_RATE_MISMATCH_SQL),
+    (registry.retired_device_activity, registry.RETIRED_DEVICE_ACTIVITY_SQL),
+    (registry.channel_count_mismatch, registry.CHANNEL_COUNT_MISMATCH_SQL),
     (windows.device_health_ranking, windows.DEVICE_HEALTH_RANKING_SQL),
     (windows.label_transitions, windows.LABEL_TRANSITIONS_SQL),
     (windows.alert_state_changes, windows.ALERT_STATE_CHANGES_SQL),
