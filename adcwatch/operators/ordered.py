@@ -2,9 +2,10 @@
 
 ``lag``/``lead`` and running sums in time order are computed in two levels:
 
-1. inside each (series, day) partition with an ordinary window function, and
-2. across days through one summary row per (series, day) - the day's last (or first) row, or
-   its total - ordered per series.  A series has one such row per day, so this level stays tiny.
+1. inside each (series, day) partition with ordinary window functions, and
+2. across days through one summary row per (series, day) - the day's last (or first) row and
+   its totals - ordered per series.  A series has one such row per day, so this level stays
+   tiny.
 
 The day-level values are joined back on (series, day); the rows are already partitioned by that
 key after step 1, so only the small summary side is shuffled for the join.  A series that holds
@@ -19,41 +20,53 @@ from pyspark.sql import functions as F
 BUCKET = "_day"
 
 
-def with_day(df: DataFrame, order: str) -> DataFrame:
-    return df.withColumn(BUCKET, F.to_date(F.col(order)))
-
-
-def shift(df: DataFrame, keys, order: str, cols, prefix: str = "prev_", forward: bool = False) -> DataFrame:
-    """Adds ``<prefix><col>`` holding ``col`` of the previous row (or the next row when
-    ``forward``) of the same series in ``order``, across day boundaries.  ``order`` must be
-    unique within a series."""
-    keys, cols = list(keys), list(cols)
-    d = with_day(df, order)
+def scan(df: DataFrame, keys, order: str, lags=(), sums: dict | None = None, prefix: str = "prev_", forward: bool = False) -> DataFrame:
+    """One ordered pass per series: for each column in ``lags`` adds ``<prefix><col>`` from the
+    previous row (the next row when ``forward``), and for each ``name: value`` in ``sums`` the
+    inclusive running sum ``name`` (in ascending order; not with ``forward``).  ``order`` must
+    be unique within a series."""
+    keys, lags, sums = list(keys), list(lags), dict(sums or {})
+    if forward and sums:
+        raise ValueError("running sums run forward in time only")
+    d = df.withColumn(BUCKET, F.to_date(F.col(order)))
+    for name, value in sums.items():
+        d = d.withColumn(f"_v_{name}", F.col(value) if isinstance(value, str) else value)
     o = F.col(order).desc() if forward else F.col(order).asc()
     w = Window.partitionBy(*keys, BUCKET).orderBy(o)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = d.withColumn("_edge", F.row_number().over(w) == 1)
-    for c in cols:
+    for c in lags:
         local = local.withColumn(f"{prefix}{c}", F.lag(c).over(w))
+    for name in sums:
+        local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(upto))
     pick = F.min_by if forward else F.max_by
-    boundary = d.groupBy(*keys, BUCKET).agg(pick(F.struct(*cols), order).alias("_b"))
+    day_aggs = [pick(F.struct(*lags), order).alias("_b")] if lags else []
+    day_aggs += [F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums]
+    per_day = d.groupBy(*keys, BUCKET).agg(*day_aggs)
     wd = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc() if forward else F.col(BUCKET).asc())
-    carry = boundary.select(*keys, BUCKET, F.lag("_b").over(wd).alias("_carry"))
+    carry_cols = [F.lag("_b").over(wd).alias("_carry")] if lags else []
+    carry_cols += [
+        F.coalesce(F.sum(f"_t_{name}").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_before_{name}")
+        for name in sums
+    ]
+    carry = per_day.select(*keys, BUCKET, *carry_cols)
     out = local.join(carry, [*keys, BUCKET], "left")
-    for c in cols:
+    for c in lags:
         out = out.withColumn(f"{prefix}{c}", F.when(F.col("_edge"), F.col("_carry")[c]).otherwise(F.col(f"{prefix}{c}")))
-    return out.drop("_edge", "_carry", BUCKET)
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_l_{name}") + F.col(f"_before_{name}"))
+    drop = ["_edge", BUCKET] + (["_carry"] if lags else [])
+    drop += [x for name in sums for x in (f"_v_{name}", f"_l_{name}", f"_before_{name}")]
+    return out.drop(*drop)
+
+
+def shift(df: DataFrame, keys, order: str, cols, prefix: str = "prev_", forward: bool = False) -> DataFrame:
+    """Adds ``<prefix><col>`` holding ``col`` of the previous row (or the next row when
+    ``forward``) of the same series in ``order``, across day boundaries."""
+    return scan(df, keys, order, lags=cols, prefix=prefix, forward=forward)
 
 
 def running_sum(df: DataFrame, keys, order: str, value: Column | str, name: str) -> DataFrame:
-    """Adds ``name``: the inclusive running sum of ``value`` in series ``order`` (unique within a
-    series), across day boundaries."""
-    keys = list(keys)
-    v = F.col(value) if isinstance(value, str) else value
-    d = with_day(df, order).withColumn("_v", v)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = d.withColumn("_local", F.sum("_v").over(w))
-    totals = d.groupBy(*keys, BUCKET).agg(F.sum("_v").alias("_t"))
-    wd = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(*keys, BUCKET, F.coalesce(F.sum("_t").over(wd), F.lit(0)).alias("_before"))
-    out = local.join(before, [*keys, BUCKET], "left")
-    return out.withColumn(name, F.col("_local") + F.col("_before")).drop("_v", "_local", "_before", BUCKET)
+    """Adds ``name``: the inclusive running sum of ``value`` in series ``order``, across day
+    boundaries."""
+    return scan(df, keys, order, sums={name: value})

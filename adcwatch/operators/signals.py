@@ -141,17 +141,19 @@ def clipping_episodes(valid: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
         F.coalesce("all_clipped", F.lit(False)).alias("all_clipped"),
     )
     # A block is a run of seconds clipped throughout plus the first second after it that is
-    # not; a trailing run extends through the leading runs of the rest of its block.
+    # not; a trailing run extends through the leading runs of the rest of its block.  With C the
+    # running total of leading-run lengths and B the running count of block breaks (both
+    # inclusive), the following second belongs to block B(s), and the continuation a trailing
+    # run of second s picks up is (C at the end of block B(s)) - C(s).
     brk = (~F.col("all_clipped")).cast("int")
-    prev = ordered.shift(secs, SERIES, "sec", ["last_clipped"]).withColumn(
-        "prev_last_clipped", F.coalesce(F.col("prev_last_clipped"), F.lit(False))
-    ).withColumn("_brk", brk)
-    blocks = ordered.running_sum(prev, SERIES, "sec", "_brk", "_brk_upto").withColumn("blk", F.col("_brk_upto") - F.col("_brk"))
-    summed = ordered.running_sum(blocks, SERIES, "sec", "leading_len", "_c")
-    block_end = summed.groupBy(*SERIES, "blk").agg(F.max("_c").alias("_c_end"))
-    cont = summed.join(block_end, [*SERIES, "blk"]).withColumn("cont", F.col("_c_end") - (F.col("_c") - F.col("leading_len")))
-    stitched = ordered.shift(cont, SERIES, "sec", ["cont"], prefix="next_", forward=True).select(
-        *SERIES, "sec", "prev_last_clipped", F.coalesce(F.col("next_cont"), F.lit(0)).alias("next_cont")
+    scanned = ordered.scan(secs, SERIES, "sec", lags=["last_clipped"], sums={"_b": brk, "_c": F.col("leading_len")})
+    blocks = scanned.withColumn("blk", F.col("_b") - brk)
+    block_end = blocks.groupBy(*SERIES, "blk").agg(F.max("_c").alias("_c_end"))
+    following = block_end.select(*SERIES, F.col("blk").alias("_b"), "_c_end")
+    stitched = blocks.join(following, [*SERIES, "_b"], "left").select(
+        *SERIES, "sec",
+        F.coalesce(F.col("prev_last_clipped"), F.lit(False)).alias("prev_last_clipped"),
+        F.coalesce(F.col("_c_end") - F.col("_c"), F.lit(0)).alias("next_cont"),
     )
     continues = F.col("leading") & F.col("prev_last_clipped")
     scored = runs.join(stitched, [*SERIES, "sec"]).select(
