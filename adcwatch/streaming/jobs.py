@@ -45,11 +45,8 @@ def _late_rows(stream: DataFrame, lateness_seconds: float) -> DataFrame:
     return stream.where(F.coalesce(is_late(lateness_seconds), F.lit(False)) & F.col("device_id").isNotNull())
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
-    return (
-        df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-        .queryName(name).start(path)
-    )
+def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    return df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).start(path)
 
 
 def streaming_window_metrics(stream: DataFrame, duration: str = "1 second", lateness: str = LATE,
@@ -91,8 +88,8 @@ def start_window_metrics(spark: SparkSession, landing: str, out: str, checkpoint
     """Final metrics to ``<out>/signal_window_metrics`` and late rows to ``<out>/late_samples``."""
     stream = sample_stream(spark, landing)
     return [
-        _file_sink(streaming_window_metrics(stream), f"{out}/signal_window_metrics", f"{checkpoints}/metrics", "window_metrics"),
-        _file_sink(_late_rows(stream, 600.0), f"{out}/late_samples", f"{checkpoints}/late", "late_samples"),
+        _file_sink(streaming_window_metrics(stream), f"{out}/signal_window_metrics", f"{checkpoints}/metrics"),
+        _file_sink(_late_rows(stream, 600.0), f"{out}/late_samples", f"{checkpoints}/late"),
     ]
 
 
@@ -102,14 +99,14 @@ def start_anomaly_alerts(spark: SparkSession, out: str, checkpoints: str) -> Str
     records = anomaly_records(metrics, keep_window=True).withColumn(
         "detected_at", F.current_timestamp().cast("timestamp_ntz")
     )
-    return _file_sink(records, f"{out}/signal_anomalies", f"{checkpoints}/anomalies", "anomaly_alerts")
+    return _file_sink(records, f"{out}/signal_anomalies", f"{checkpoints}/anomalies")
 
 
 def start_sessions(spark: SparkSession, landing: str, out: str, checkpoints: str) -> list[StreamingQuery]:
     stream = sample_stream(spark, landing)
     return [
-        _file_sink(streaming_sessions(stream), f"{out}/capture_sessions", f"{checkpoints}/sessions", "capture_sessions"),
-        _file_sink(_late_rows(stream, 600.0), f"{out}/late_samples", f"{checkpoints}/late", "session_late_samples"),
+        _file_sink(streaming_sessions(stream), f"{out}/capture_sessions", f"{checkpoints}/sessions"),
+        _file_sink(_late_rows(stream, 600.0), f"{out}/late_samples", f"{checkpoints}/late"),
     ]
 
 
@@ -118,8 +115,8 @@ def start_raw_ingest(spark: SparkSession, landing: str, out: str, checkpoints: s
     field) to ``<out>/quarantine``; each file sink commits every input row exactly once."""
     accepted, rejected = split_batch(sample_stream(spark, landing))
     return [
-        _file_sink(accepted, f"{out}/raw_adc_samples", f"{checkpoints}/accepted", "raw_ingest"),
-        _file_sink(rejected, f"{out}/quarantine", f"{checkpoints}/rejected", "raw_quarantine"),
+        _file_sink(accepted, f"{out}/raw_adc_samples", f"{checkpoints}/accepted"),
+        _file_sink(rejected, f"{out}/quarantine", f"{checkpoints}/rejected"),
     ]
 
 
@@ -139,13 +136,16 @@ def start_device_last_seen(spark: SparkSession, landing: str, out: str, checkpoi
 
     return (
         state.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoints}/last_seen")
-        .foreachBatch(write).queryName("device_last_seen").start()
+        .foreachBatch(write).start()
     )
 
 
 def drain(queries) -> None:
-    """Run the queries until every file available now has been processed, then stop them."""
-    for q in queries:
-        q.processAllAvailable()
-    for q in queries:
-        q.stop()
+    """Run the queries until every file available now has been processed, then stop them (also
+    when one of them fails)."""
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
