@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from adcwatch import schemas
 from adcwatch.config import DEFAULT_DETECTED_AT
-from adcwatch.functions.rules import is_valid_sample
 from adcwatch.operators.anomalies import anomaly_records
 from adcwatch.operators.checks import require_min_rows, row_count_check
 from adcwatch.operators.ingest import split_batch
@@ -55,15 +54,16 @@ def run_signal_quality(
     results stay as they are.  Anomalies are built from the metrics as written.
     """
     raw = read_raw_samples(spark, source)
-    counts = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(~is_valid_sample()).alias("bad")).first()
-    input_rows, invalid_rows = counts["n"], counts["bad"]
-    if input_rows < 1:
+    # Both guards stop at the first qualifying row instead of counting the table.
+    if raw.isEmpty():
         raise RuntimeError(f"table {source} has 0 rows, fewer than the minimum 1")
-    if input_rows == invalid_rows:
+    samples = valid_samples(raw)
+    if samples.isEmpty():
         raise RuntimeError(f"no valid raw sample in {source}; nothing written")
 
-    replace_table(quarantine(raw), f"{target}/quarantine")
-    samples = valid_samples(raw)
+    quarantine_path = f"{target}/quarantine"
+    replace_table(quarantine(raw), quarantine_path)
+    invalid_rows = spark.read.schema(QUARANTINE).parquet(quarantine_path).count()
     if latest is not None:
         samples = latest_samples(samples, latest)
     metrics = window_metrics(samples, assume_valid=True)
@@ -71,6 +71,9 @@ def run_signal_quality(
     replace_table(sorted_for_write(metrics, schemas.WINDOW_KEY), metrics_path)
     written = read_window_metrics(spark, metrics_path)
     metric_rows = require_min_rows(written, "signal_window_metrics", 1)
+    # Every valid row lands in exactly one window, so the written counts give the valid total.
+    valid_rows = written.agg(F.sum("samples_count")).first()[0] if latest is None else valid_samples(raw).count()
+    input_rows = valid_rows + invalid_rows
 
     records = sorted_for_write(anomaly_records(written, detected_at, keep_window=True), schemas.WINDOW_KEY)
     replace_table(records.select(*schemas.ANOMALY_COLUMNS), anomalies_path)

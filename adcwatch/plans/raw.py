@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adcwatch.operators import inventory, signals, sketches
 from adcwatch.operators.dedup import distinct_rows

@@ -13,7 +13,7 @@ from adcwatch.functions.rules import clipping_flag, is_valid_sample
 from adcwatch.functions.time import as_instant, as_naive, seconds_between
 from adcwatch.operators.anomalies import anomaly_records
 from adcwatch.operators.ingest import split_batch
-from adcwatch.operators.metrics import finish_metrics, measure_aggregates, window_start
+from adcwatch.operators.metrics import finish_metrics, measure_aggregates
 
 LATE = "10 minutes"
 
