@@ -149,3 +149,8 @@ def drain(queries) -> None:
     finally:
         for q in queries:
             q.stop()
+
+
+def late_row_count(spark: SparkSession, out: str) -> int:
+    """Rows routed to the late side output so far (committed files only)."""
+    return spark.read.schema(schemas.RAW_SAMPLES).parquet(f"{out}/late_samples").count()

@@ -64,7 +64,7 @@ def test_window_metrics_restart_and_late_rows(spark, tmp_path):
     expected = window_metrics(_on_time(_all(spark)))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     late = spark.read.parquet(f"{out}/late_samples")
-    assert late.count() == 2
+    assert late.count() == 2 == st.late_row_count(spark, out)
     st.drain([st.start_anomaly_alerts(spark, out, ck)])
     alerts = spark.read.parquet(f"{out}/signal_anomalies")
     assert alerts.count() == expected.where("quality_label != 'normal'").count()

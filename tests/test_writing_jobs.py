@@ -134,3 +134,19 @@ def test_incremental_matches_batch_after_restart(spark, sf001, tmp_path):
     anomalies = state.anomalies_table(spark).select(*schemas.ANOMALY_COLUMNS).drop("detected_at")
     expected = duck(sf001).execute(f"SELECT * EXCLUDE (detected_at) FROM ({metrics.SIGNAL_ANOMALIES_SQL})").fetchall()
     assert_same_rows(rows(anomalies), expected)
+
+
+def test_signal_quality_job_with_newest_rows(spark, sf01, tmp_path):
+    target = str(tmp_path / "latest")
+    summary = jobs.signal_quality_job(spark, sf01, target=target, latest=6000).first()
+    assert_matches_sql(read_window_metrics(spark, f"{target}/signal_window_metrics"), sf01, metrics.LATEST_SAMPLES_METRICS_SQL)
+    assert summary.input_rows == duck(sf01).execute("SELECT count(*) FROM adc_samples").fetchall()[0][0]
+
+
+def test_command_line_lists_and_runs(spark, sf001, tmp_path, capsys):
+    from adcwatch.__main__ import available, main
+
+    assert {"signal_window_metrics", "signal_quality_job", "capture_gaps"} <= set(available())
+    out = str(tmp_path / "cli")
+    assert main(["run", "signal_window_metrics", "--tables", sf001, "--out", out]) == 0
+    assert_matches_sql(read_window_metrics(spark, out), sf001, metrics.SIGNAL_WINDOW_METRICS_SQL)
