@@ -7,10 +7,8 @@ written last, after both tables are committed.  A run interrupted before its mar
 redone: recomputing a window from all rows received is idempotent, so nothing is lost or
 counted twice.
 
-Both result tables are partitioned by the window's day and written with dynamic partition
-overwrite, so a run rewrites only the days it touched, not the whole history.  The rows to
-write are checkpointed first, which both cuts lineage and detaches the write from the files it
-replaces.
+Both result tables are partitioned by the window's day (``adcwatch.plans.daytables``), so a run
+rewrites only the days it touched, not the whole history.
 """
 
 from __future__ import annotations
@@ -23,15 +21,13 @@ from adcwatch import schemas
 from adcwatch.operators.anomalies import anomaly_records
 from adcwatch.operators.joins import broadcast_if_small
 from adcwatch.operators.metrics import valid_samples, window_metrics, window_start
+from adcwatch.plans import daytables
 from adcwatch.session import ensure_checkpoint_dir, new_work_dir
 from adcwatch.sources.readers import read_raw_samples, table_path
 from adcwatch.sources.writers import path_exists
 
 MARK = T.StructType([T.StructField("processed_up_to", T.TimestampNTZType()), T.StructField("run", T.LongType())])
-METRICS_BY_DAY = T.StructType(schemas.WINDOW_METRICS.fields + [T.StructField("day", T.DateType())])
-ANOMALIES_BY_DAY = T.StructType(
-    schemas.ANOMALIES.fields + [T.StructField("window_start", T.TimestampNTZType()), T.StructField("day", T.DateType())]
-)
+ANOMALIES_WITH_WINDOW = T.StructType(schemas.ANOMALIES.fields + [T.StructField("window_start", T.TimestampNTZType())])
 
 
 class IncrementalState:
@@ -50,19 +46,15 @@ class IncrementalState:
         return (row["processed_up_to"], row["run"]) if row else (None, 0)
 
     def metrics_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(METRICS_BY_DAY).parquet(self.metrics)
+        return daytables.read(spark, self.metrics, schemas.WINDOW_METRICS)
 
     def anomalies_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ANOMALIES_BY_DAY).parquet(self.anomalies)
+        return daytables.read(spark, self.anomalies, ANOMALIES_WITH_WINDOW)
 
 
 def _init(spark: SparkSession, state: IncrementalState) -> None:
-    for path, schema in ((state.metrics, METRICS_BY_DAY), (state.anomalies, ANOMALIES_BY_DAY)):
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("day").parquet(path)
-
-
-def _write_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    daytables.create(spark, state.metrics, schemas.WINDOW_METRICS)
+    daytables.create(spark, state.anomalies, ANOMALIES_WITH_WINDOW)
 
 
 def incremental_run(spark: SparkSession, source: str, state: IncrementalState, up_to, detected_at=None) -> bool:
@@ -77,7 +69,6 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
     raw = read_raw_samples(spark, source)
     received = raw.where(F.col("ingested_at") <= up_to_lit)
     new = received if mark is None else received.where(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
-    key = list(schemas.WINDOW_KEY)
     touched = (
         valid_samples(new).select(window_start("event_time").alias("window_start"), "device_id", "channel_id").distinct().checkpoint()
     )
@@ -91,15 +82,10 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
         keyed = valid_samples(span).withColumn("_w", window_start("event_time"))
         t = broadcast_if_small(touched.withColumnRenamed("window_start", "_w"))
         recomputed = window_metrics(keyed.join(t, ["_w", "device_id", "channel_id"], "left_semi").drop("_w"), assume_valid=True)
-        recomputed = recomputed.withColumn("day", F.to_date("window_start")).checkpoint()
-        days = recomputed.select("day").distinct()
-
-        metrics = state.metrics_table(spark).join(days, "day", "left_semi").join(touched, key, "left_anti")
-        _write_days(metrics.unionByName(recomputed).checkpoint(), state.metrics)
-
-        records = anomaly_records(recomputed, detected_at, keep_window=True).withColumn("day", F.to_date("window_start"))
-        anomalies = state.anomalies_table(spark).join(days, "day", "left_semi").join(touched, key, "left_anti")
-        _write_days(anomalies.unionByName(records).checkpoint(), state.anomalies)
+        recomputed = recomputed.checkpoint()
+        daytables.merge(spark, recomputed, state.metrics, schemas.WINDOW_METRICS, drop_keys=touched)
+        records = anomaly_records(recomputed, detected_at, keep_window=True)
+        daytables.merge(spark, records, state.anomalies, ANOMALIES_WITH_WINDOW, drop_keys=touched)
     # One row per committed run, appended; the newest run's row is the mark.
     spark.createDataFrame([(up_to, run + 1)], MARK).coalesce(1).write.mode("append").parquet(state.mark)
     return True

@@ -21,9 +21,10 @@ from adcwatch.operators.anomalies import anomaly_records
 from adcwatch.operators.checks import require_min_rows, row_count_check
 from adcwatch.operators.ingest import split_batch
 from adcwatch.operators.inventory import quarantine
-from adcwatch.operators.merge import replace_range, replace_run, upsert_by_key
+from adcwatch.operators.merge import replace_run
 from adcwatch.operators.metrics import valid_samples, window_metrics
 from adcwatch.operators.selection import latest_samples
+from adcwatch.plans import daytables
 from adcwatch.plans.metrics import SIGNAL_ANOMALIES_SQL, SIGNAL_WINDOW_METRICS_SQL, VALID_SAMPLES_SQL, window_metrics_sql
 from adcwatch.session import new_work_dir
 from adcwatch.sources.readers import read_anomalies, read_raw_samples, read_table, read_window_metrics, table_path
@@ -129,17 +130,27 @@ def _seeded(spark: SparkSession, tables_dir: str, name: str, target: str | None)
     return path
 
 
+def _seeded_by_day(spark: SparkSession, tables_dir: str, target: str | None) -> str:
+    """The day-partitioned metrics table to merge into: ``target`` when given, else a copy of
+    the stored metrics in a fresh work folder, laid out by window day."""
+    if target:
+        return target
+    path = f"{new_work_dir(spark, 'window_metrics')}/window_metrics"
+    daytables.seed(read_table(spark, table_path(tables_dir, "window_metrics"), schemas.WINDOW_METRICS), path)
+    return path
+
+
 def upsert_metrics(spark: SparkSession, fresh: DataFrame, target: str) -> DataFrame:
-    """Merge ``fresh`` window metrics into the metrics table at ``target`` in place."""
-    merged = upsert_by_key(read_window_metrics(spark, target), fresh)
-    replace_table(merged, target)
-    return read_window_metrics(spark, target)
+    """Merge ``fresh`` window metrics into the day-partitioned metrics table at ``target``,
+    rewriting only the days of the fresh windows."""
+    daytables.upsert(spark, fresh, target, schemas.WINDOW_METRICS)
+    return daytables.read(spark, target, schemas.WINDOW_METRICS).select(*schemas.METRIC_COLUMNS)
 
 
 def metrics_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Flagship metrics merged into the stored metrics table, replacing recomputed windows."""
     fresh = window_metrics(read_raw_samples(spark, table_path(tables_dir, "adc_samples")))
-    return upsert_metrics(spark, fresh, _seeded(spark, tables_dir, "window_metrics", target))
+    return upsert_metrics(spark, fresh, _seeded_by_day(spark, tables_dir, target))
 
 
 BACKFILL_START = dt.datetime(2026, 3, 4)
@@ -150,11 +161,12 @@ def metrics_backfill_range(
     spark: SparkSession, tables_dir: str, start=BACKFILL_START, end=BACKFILL_END, target: str | None = None
 ) -> DataFrame:
     """Recompute the metrics of ``start <= event_time < end`` and replace just that range of
-    the stored metrics table.  The time filter reaches the Parquet scan."""
-    target = _seeded(spark, tables_dir, "window_metrics", target)
+    the stored metrics table; the time filter reaches the Parquet scan and only the days the
+    range overlaps are rewritten."""
+    target = _seeded_by_day(spark, tables_dir, target)
     fresh = window_metrics(read_raw_samples(spark, table_path(tables_dir, "adc_samples"), start, end))
-    replace_table(replace_range(read_window_metrics(spark, target), fresh, "window_start", start, end), target)
-    return read_window_metrics(spark, target)
+    daytables.replace_range(spark, fresh, target, schemas.WINDOW_METRICS, "window_start", start, end)
+    return daytables.read(spark, target, schemas.WINDOW_METRICS).select(*schemas.METRIC_COLUMNS)
 
 
 def anomaly_history_append(

@@ -90,3 +90,9 @@ def init_tables(spark: SparkSession, root: str) -> dict[str, str]:
     for path, schema in paths.values():
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return {k: v[0] for k, v in paths.items()}
+
+
+def overwrite_partitions(df: DataFrame, target: str, partition_by) -> None:
+    """Replace only the partitions that ``df`` holds rows for (dynamic partition overwrite);
+    every other partition of ``target`` stays as it is."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
