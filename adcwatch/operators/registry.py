@@ -139,7 +139,8 @@ def sample_rate_mismatch(batch_rates: DataFrame, devices: DataFrame, tolerance:
     row per batch and channel, joined with the registry after a size check."""
     reg = current_registration(devices, ("sample_rate_hz",)).select("device_id", F.col("sample_rate_hz").alias("registered_rate_hz"))
     joined = batch_rates.where(F.col("effective_rate_hz").isNotNull()).join(broadcast_if_small(reg), "device_id")
-    deviation = (F.col("effective_rate_hz") - F.col("registered_rate_hz")) / F.col("registered_rate_hz")
+    rate = F.when(F.col("registered_rate_hz") > 0, F.col("registered_rate_hz"))
+    deviation = (F.col("effective_rate_hz") - rate) / rate
     return (
         joined.where(F.col("registered_rate_hz") > 0)
         .withColumn("relative_deviation", deviation)

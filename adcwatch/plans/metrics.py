@@ -42,7 +42,7 @@ def latest_samples_metrics(spark: SparkSession, tables_dir: str, n: int = 6000)
 def resolution_aware_clipping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clipping recounted against each sample's own top code (2^bits - 1, 4095 when the
     resolution is unknown), and the window relabelled."""
-    top = F.coalesce(F.pow(F.lit(2), F.col("adc_resolution")).cast("int") - 1, F.lit(DEFAULT_THRESHOLDS.max_code))
+    top = F.coalesce(F.pow(F.lit(2.0), F.col("adc_resolution")) - 1.0, F.lit(float(DEFAULT_THRESHOLDS.max_code)))
     m = window_metrics(raw(spark, tables_dir), clipped=clipping_flag(max_code=top))
     return m.select("window_start", "device_id", "channel_id", "samples_count", "clipping_count", "snr_db", "peak_to_peak", "quality_label")
 
