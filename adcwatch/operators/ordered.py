@@ -7,8 +7,9 @@
    its totals - ordered per series.  A series has one such row per day, so this level stays
    tiny.
 
-The day-level values are joined back on (series, day); the rows are already partitioned by that
-key after step 1, so only the small summary side is shuffled for the join.  A series that holds
+Both levels read one checkpointed copy of the input partitioned by (series, day).  The day-level
+values are joined back on (series, day); the rows are already partitioned by that key, so only
+the small summary side is shuffled for the join.  A series that holds
 a third of all rows is thus spread over as many tasks as it has days.
 """
 
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adcwatch.session import ensure_checkpoint_dir
+
 BUCKET = "_day"
 
 
@@ -31,6 +34,11 @@ def scan(df: DataFrame, keys, order: str, lags=(), sums: dict | None = None, pre
     d = df.withColumn(BUCKET, F.to_date(F.col(order)))
     for name, value in sums.items():
         d = d.withColumn(f"_v_{name}", F.col(value) if isinstance(value, str) else value)
+    # The input is partitioned by (series, day) once and checkpointed to the shared checkpoint
+    # folder: both the in-day window and the per-day summary read it without another exchange,
+    # and whatever produced it (a scan and aggregation of raw samples) runs only once.
+    ensure_checkpoint_dir(df.sparkSession)
+    d = d.repartition(*keys, BUCKET).checkpoint()
     o = F.col(order).desc() if forward else F.col(order).asc()
     w = Window.partitionBy(*keys, BUCKET).orderBy(o)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)

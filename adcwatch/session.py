@@ -11,7 +11,12 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "adcwatch", shuffle_partitions: int | None = None):
     """A session with the settings the jobs are tuned for: adaptive execution (partition
-    coalescing and skew-join splitting), UTC session time and no web UI."""
+    coalescing and skew-join splitting), UTC session time and no web UI.
+
+    Broadcast joins are chosen only from proven sizes: the planner's estimate-based broadcast is
+    off, adaptive execution broadcasts a side once it has measured its shuffle output (up to
+    10 MB), and dimension tables are counted before an explicit broadcast
+    (``operators.joins.broadcast_if_small``)."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -21,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "adcwatch", shuffle
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "10MB")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if shuffle_partitions:
