@@ -84,8 +84,10 @@ def settings_mismatch(raw: DataFrame, devices: DataFrame) -> DataFrame:
 def stale_devices(raw: DataFrame, devices: DataFrame, silent_hours: float = 24.0) -> DataFrame:
     """Registered devices silent for more than ``silent_hours`` before the newest sample of the
     whole table, or never seen."""
-    last_seen = raw.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.max("event_time").alias("last_event_time"))
-    reference = raw.select(F.max("event_time")).scalar()
+    # One aggregation per device (the null device included, so its rows still count towards the
+    # newest time); the reference time is the newest of those maxima.
+    last_seen = raw.groupBy("device_id").agg(F.max("event_time").alias("last_event_time"))
+    reference = last_seen.select(F.max("last_event_time")).scalar()
     known = devices.select("device_id").where(F.col("device_id").isNotNull()).distinct()
     out = known.join(last_seen, "device_id", "left").select(
         "device_id", "last_event_time", (seconds_between(F.col("last_event_time"), reference) / 3600.0).alias("silent_hours")

@@ -16,6 +16,7 @@ from adcwatch.functions.rules import clipping_flag, noise_level, quality_label,
 from adcwatch.functions.time import epoch_seconds, plus_seconds, seconds_between
 from adcwatch.operators import ordered
 from adcwatch.operators.metrics import window_start
+from adcwatch.session import ensure_checkpoint_dir
 
 SERIES = ("device_id", "channel_id")
 
@@ -119,26 +120,23 @@ def clipping_episodes(valid: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
         samples.withColumn("o", F.row_number().over(in_sec))
         .withColumn("n", F.count(F.lit(1)).over(whole_sec))
         .withColumn("_start", (F.col("clipped") & ~F.coalesce(prev, F.lit(False))).cast("int"))
-        .withColumn("run", F.sum("_start").over(in_sec.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    runs = (
-        positioned.where("clipped")
-        .groupBy(*SERIES, "sec", "run")
-        .agg(F.count(F.lit(1)).alias("len"), F.min("o").alias("first_o"), F.max("o").alias("last_o"), F.first("n").alias("n"))
-        .withColumn("leading", F.col("first_o") == 1)
-        .withColumn("trailing", F.col("last_o") == F.col("n"))
-    )
-    per_run_sec = runs.groupBy(*SERIES, "sec").agg(
-        F.coalesce(F.max(F.when(F.col("leading"), F.col("len"))), F.lit(0)).alias("leading_len"),
-        F.bool_or("trailing").alias("last_clipped"),
-        F.bool_or(F.col("leading") & F.col("trailing")).alias("all_clipped"),
-    )
-    occupied = positioned.groupBy(*SERIES, "sec").agg(F.count(F.lit(1)).alias("_n"))
-    secs = occupied.join(per_run_sec, [*SERIES, "sec"], "left").select(
-        *SERIES, "sec",
-        F.coalesce("leading_len", F.lit(0)).alias("leading_len"),
-        F.coalesce("last_clipped", F.lit(False)).alias("last_clipped"),
-        F.coalesce("all_clipped", F.lit(False)).alias("all_clipped"),
+        .withColumn("run", F.when(F.col("clipped"), F.sum("_start").over(in_sec.rowsBetween(Window.unboundedPreceding, 0))))
+    )
+    # One row per clipped run, plus one row per second for its unclipped samples (run null), so
+    # every occupied second is present.  The group key extends the window's partitioning, so no
+    # exchange is added; the result is checkpointed because both the per-second summary and the
+    # final scoring read it.
+    ensure_checkpoint_dir(valid.sparkSession)
+    pieces = positioned.groupBy(*SERIES, "sec", "run").agg(
+        F.count(F.lit(1)).alias("len"), F.min("o").alias("first_o"), F.max("o").alias("last_o"), F.first("n").alias("n")
+    ).checkpoint()
+    is_run = F.col("run").isNotNull()
+    leading, trailing = is_run & (F.col("first_o") == 1), is_run & (F.col("last_o") == F.col("n"))
+    runs = pieces.where(is_run).withColumn("leading", leading).withColumn("trailing", trailing)
+    secs = pieces.groupBy(*SERIES, "sec").agg(
+        F.coalesce(F.max(F.when(leading, F.col("len"))), F.lit(0)).alias("leading_len"),
+        F.coalesce(F.bool_or(trailing), F.lit(False)).alias("last_clipped"),
+        F.coalesce(F.bool_or(leading & trailing), F.lit(False)).alias("all_clipped"),
     )
     # A block is a run of seconds clipped throughout plus the first second after it that is
     # not; a trailing run extends through the leading runs of the rest of its block.  With C the
