@@ -63,9 +63,29 @@ def time_range(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     return df
 
 
+RAW_PARTITION = "event_date"
+
+
 def read_raw_samples(spark: SparkSession, source: str, start=None, end=None, fmt="parquet", options=None) -> DataFrame:
     """Raw samples under the declared eleven-column schema, optionally limited to
-    ``start <= event_time < end`` (pushed down to the scan)."""
+    ``start <= event_time < end`` (pushed down to the scan).
+
+    A raw table laid out in ``event_date=`` folders (as ``raw_compaction`` writes it) is read
+    with that partition column, and the time range also becomes a filter on it, so Spark lists
+    and reads only the folders of the days in range.
+    """
+    if fmt == "parquet":
+        found = spark.read.load(source).schema
+        _check_types(found, schemas.RAW_SAMPLES, source)
+        if RAW_PARTITION not in found.fieldNames():
+            return time_range(spark.read.schema(schemas.RAW_SAMPLES).parquet(source), "event_time", start, end)
+        layout = T.StructType(schemas.RAW_SAMPLES.fields + [T.StructField(RAW_PARTITION, T.DateType())])
+        df = spark.read.schema(layout).parquet(source)
+        if start is not None:
+            df = df.where(F.col(RAW_PARTITION) >= F.to_date(F.lit(start).cast("timestamp_ntz")))
+        if end is not None:
+            df = df.where(F.col(RAW_PARTITION) <= F.to_date(F.lit(end).cast("timestamp_ntz")))
+        return time_range(df, "event_time", start, end).select(*schemas.RAW_COLUMNS)
     return time_range(read_table(spark, source, schemas.RAW_SAMPLES, fmt, options), "event_time", start, end)
 
 

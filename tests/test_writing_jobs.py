@@ -150,3 +150,17 @@ def test_command_line_lists_and_runs(spark, sf001, tmp_path, capsys):
     out = str(tmp_path / "cli")
     assert main(["run", "signal_window_metrics", "--tables", sf001, "--out", out]) == 0
     assert_matches_sql(read_window_metrics(spark, out), sf001, metrics.SIGNAL_WINDOW_METRICS_SQL)
+
+
+def test_compacted_table_prunes_days(spark, odd, tmp_path):
+    import datetime as dt
+
+    from adcwatch.sources.readers import read_raw_samples
+
+    target = str(tmp_path / "compacted")
+    jobs.raw_compaction(spark, odd, target=target)
+    start, end = dt.datetime(2026, 3, 3), dt.datetime(2026, 3, 4)
+    df = read_raw_samples(spark, target, start, end)
+    assert_matches_sql(df, odd, "SELECT * FROM adc_samples WHERE event_time >= TIMESTAMP '2026-03-03' AND event_time < TIMESTAMP '2026-03-04'")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
