@@ -12,26 +12,20 @@ def _c(x):
     return F.col(x) if isinstance(x, str) else x
 
 
-def naive_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a naive timestamp, from its calendar fields.
+def micros_between(start, end) -> Column:
+    """``end - start`` in microseconds (bigint), independent of the session time zone.
 
-    Casting ``timestamp_ntz`` to ``timestamp`` would go through the session time zone and shift
-    values around daylight-saving changes; days since the epoch plus the time of day do not.
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval without any zone
+    conversion (casting to ``timestamp`` would shift values around daylight-saving changes);
+    as whole seconds with a fraction it converts exactly to microseconds.
     """
-    t = _c(ts)
-    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
-    seconds = F.date_part(F.lit("SECOND"), t)  # seconds with their fraction, decimal(8,6)
-    return (
-        days * F.lit(86_400_000_000)
-        + F.hour(t).cast("long") * F.lit(3_600_000_000)
-        + F.minute(t).cast("long") * F.lit(60_000_000)
-        + (seconds * F.lit(1_000_000)).cast("long")
-    )
+    seconds = (_c(end) - _c(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
 
 
-def micros_between(start, end) -> Column:
-    """``end - start`` in microseconds (bigint), independent of the session time zone."""
-    return naive_micros(end) - naive_micros(start)
+def naive_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a naive timestamp."""
+    return micros_between(F.expr(EPOCH_NTZ), ts)
 
 
 def seconds_between(start, end) -> Column:
