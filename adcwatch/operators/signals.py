@@ -181,9 +181,14 @@ def dc_offset_drift(valid: DataFrame) -> DataFrame:
 
 def channel_correlation(valid: DataFrame) -> DataFrame:
     """Pearson correlation between each pair of a device's channels over the instants both
-    sampled (mean voltage per instant).  The self-join key is (device, instant), which spreads
-    evenly; each instant pairs at most the device's few channels."""
-    per = valid.groupBy("device_id", "channel_id", "event_time").agg(F.avg("voltage").alias("v"))
+    sampled (mean voltage per instant).
+
+    Samples are hash-partitioned once by (device, instant): that placement already satisfies the
+    per-instant aggregation and both sides of the self-join, so only one exchange moves sample
+    rows.  The key spreads a busy device over its instants, and each instant pairs at most the
+    device's few channels."""
+    placed = valid.select("device_id", "channel_id", "event_time", "voltage").repartition("device_id", "event_time")
+    per = placed.groupBy("device_id", "channel_id", "event_time").agg(F.avg("voltage").alias("v"))
     a = per.select("device_id", "event_time", F.col("channel_id").alias("channel_a"), F.col("v").alias("va"))
     b = per.select("device_id", "event_time", F.col("channel_id").alias("channel_b"), F.col("v").alias("vb"))
     pairs = a.join(b, ["device_id", "event_time"]).where(F.col("channel_a") < F.col("channel_b"))
