@@ -72,6 +72,7 @@ def window_metrics(
     assume_valid: bool = False,
     extra: dict[str, Column] | None = None,
     extra_columns: tuple[str, ...] = (),
+    window_col: str | None = None,
 ) -> DataFrame:
     """Per tumbling window, device and channel: count, mean, RMS, extremes, range, noise, SNR,
     clipping count and quality label.  Ids compare exactly.  An empty window gives no row.
@@ -79,13 +80,15 @@ def window_metrics(
     ``clipped`` overrides the clipping rule (for example per-sample rails); by default a code at
     or below 0 or at or above ``thresholds.max_code`` is clipped.  ``extra`` adds named aggregates
     computed in the same pass over ``extra_columns`` of the samples; they follow the metrics.
+    ``window_col`` names a column that already holds each sample's window start (for input
+    that was placed by window beforehand); otherwise it is derived from ``event_time``.
     """
     samples = raw if assume_valid else valid_samples(raw)
     if clipped is None:
         clipped = clipping_flag(max_code=thresholds.max_code)
     agg = (
         samples.select(
-            window_start("event_time", duration).alias("window_start"),
+            (F.col(window_col) if window_col else window_start("event_time", duration)).alias("window_start"),
             "device_id",
             "channel_id",
             "voltage",

@@ -9,7 +9,7 @@ from adcwatch.config import DEFAULT_DETECTED_AT, DEFAULT_THRESHOLDS
 from adcwatch.functions.rules import clipping_flag
 from adcwatch.operators.anomalies import anomaly_records
 from adcwatch.operators.dedup import distinct_rows
-from adcwatch.operators.metrics import valid_samples, window_metrics
+from adcwatch.operators.metrics import valid_samples, window_metrics, window_start
 from adcwatch.operators.selection import latest_samples
 from adcwatch.sources.readers import read_raw_samples, table_path
 
@@ -30,8 +30,14 @@ def window_metrics_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def signal_window_metrics_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship metrics counting each distinct raw row once, so redelivered uploads do not
-    inflate windows."""
-    return window_metrics(distinct_rows(valid_samples(raw(spark, tables_dir))), assume_valid=True)
+    inflate windows.
+
+    Valid samples are placed once by (window, device, channel).  The window is a function of
+    the event time, so deduplicating on all columns plus the window keeps the same rows, and
+    that placement serves both the deduplication and the window aggregation: one exchange."""
+    keyed = valid_samples(raw(spark, tables_dir)).withColumn("_w", window_start("event_time"))
+    placed = keyed.repartition("_w", "device_id", "channel_id")
+    return window_metrics(distinct_rows(placed), assume_valid=True, window_col="_w")
 
 
 def latest_samples_metrics(spark: SparkSession, tables_dir: str, n: int = 6000) -> DataFrame:
