@@ -124,3 +124,13 @@ def test_mode_classifier_held_out_accuracy(spark):
     )
     acc = big.agg(F.avg((F.col("predicted_mode") == F.col("signal_mode")).cast("double"))).first()[0]
     assert acc >= 0.85
+
+
+def test_feature_labels_equal_flagship_labels(spark, odd):
+    from adcwatch.operators.learning import window_features
+    from adcwatch.plans.metrics import signal_window_metrics
+
+    feats = {(r.window_start, r.device_id, r.channel_id): r.quality_label
+             for r in window_features(raw.valid(spark, odd), with_mode=False).collect()}
+    flagship = {(r.window_start, r.device_id, r.channel_id): r.quality_label for r in signal_window_metrics(spark, odd).collect()}
+    assert feats == flagship
