@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from adcwatch.functions.time import as_instant, as_naive, micros_between, naive_micros
 
