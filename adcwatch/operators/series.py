@@ -76,13 +76,17 @@ def rolling_snr_baseline(windows: DataFrame, lookback_seconds: int = 300) -> Dat
         "_day", F.to_date("window_start")
     )
     next_midnight = micros_between(F.expr(EPOCH_NTZ), F.date_add("_day", 1).cast("timestamp_ntz"))
-    own = t.withColumn("_bucket", F.col("_day")).withColumn("_own", F.lit(True))
-    context = t.where(F.col("_t") >= next_midnight - F.lit(look)).withColumn("_bucket", F.date_add("_day", 1)).withColumn(
-        "_own", F.lit(False)
+    # Each window is emitted once for its own day and, when it lies in the last look-back span
+    # of the day, once more as context for the next day - from a single pass over the windows.
+    copies = F.when(F.col("_t") >= next_midnight - F.lit(look), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    both = (
+        t.withColumn("_copy", F.explode(copies))
+        .withColumn("_bucket", F.date_add("_day", F.col("_copy")))
+        .withColumn("_own", F.col("_copy") == 0)
     )
     # The half-open [t - lookback, t) is the closed frame [t - lookback, t - 1 microsecond].
     frame = Window.partitionBy(*SERIES, "_bucket").orderBy("_t").rangeBetween(-look, -1)
-    scored = own.unionByName(context).select(
+    scored = both.select(
         "window_start",
         *SERIES,
         "snr_db",
