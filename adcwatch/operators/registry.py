@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adcwatch.config import NORMAL
 from adcwatch.functions.time import seconds_between
 from adcwatch.operators.joins import broadcast_if_small
+from adcwatch.session import ensure_checkpoint_dir
 
 
 def current_registration(devices: DataFrame, columns=("model", "site", "firmware", "adc_resolution", "reference_voltage")) -> DataFrame:
@@ -85,8 +86,10 @@ def stale_devices(raw: DataFrame, devices: DataFrame, silent_hours: float = 24.0
     """Registered devices silent for more than ``silent_hours`` before the newest sample of the
     whole table, or never seen."""
     # One aggregation per device (the null device included, so its rows still count towards the
-    # newest time); the reference time is the newest of those maxima.
-    last_seen = raw.groupBy("device_id").agg(F.max("event_time").alias("last_event_time"))
+    # newest time); the reference time is the newest of those maxima.  The per-device rows are
+    # checkpointed because both the reference and the join read them.
+    ensure_checkpoint_dir(raw.sparkSession)
+    last_seen = raw.groupBy("device_id").agg(F.max("event_time").alias("last_event_time")).checkpoint()
     reference = last_seen.select(F.max("last_event_time")).scalar()
     known = devices.select("device_id").where(F.col("device_id").isNotNull()).distinct()
     out = known.join(last_seen, "device_id", "left").select(
