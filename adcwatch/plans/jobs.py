@@ -28,7 +28,7 @@ from adcwatch.plans import daytables
 from adcwatch.plans.metrics import SIGNAL_ANOMALIES_SQL, SIGNAL_WINDOW_METRICS_SQL, VALID_SAMPLES_SQL, window_metrics_sql
 from adcwatch.session import new_work_dir
 from adcwatch.sources.readers import read_anomalies, read_raw_samples, read_table, read_window_metrics, table_path
-from adcwatch.sources.writers import append_table, replace_table, sorted_for_write
+from adcwatch.sources.writers import append_table, overwrite_table, replace_table, sorted_for_write
 
 SUMMARY = T.StructType(
     [T.StructField(n, T.LongType()) for n in ("input_rows", "invalid_rows", "metric_rows", "anomaly_rows")]
@@ -46,14 +46,28 @@ DECLARED = {
 # --------------------------------------------------------------------------- batch run
 
 def run_signal_quality(
-    spark: SparkSession, source: str, target: str, latest: int | None = None, detected_at=DEFAULT_DETECTED_AT
+    spark: SparkSession, source: str, target: str, latest: int | None = None, detected_at=DEFAULT_DETECTED_AT,
+    fmt: str = "parquet", options: dict | None = None,
 ) -> DataFrame:
     """Read ``source`` under the declared schema, check it, quarantine invalid rows, replace the
     metrics and anomaly tables below ``target`` and return the run's totals.
 
     Raises before any write when the source is empty or holds no valid sample, so earlier
-    results stay as they are.  Anomalies are built from the metrics as written.
+    results stay as they are.  Anomalies are built from the metrics as written.  Parquet
+    results are staged and swapped in; another ``fmt`` (``orc``, or ``jdbc`` with ``target`` as
+    a table-name prefix and the connection in ``options``) is replaced through Spark's writer.
     """
+    def replace(df: DataFrame, name: str) -> str:
+        where = f"{target}/{name}" if fmt != "jdbc" else f"{target}_{name}"
+        if fmt == "parquet":
+            replace_table(df, where)
+        else:
+            overwrite_table(df, where, fmt, options)
+        return where
+
+    def read(where: str, schema: T.StructType) -> DataFrame:
+        return read_table(spark, where, schema, fmt, options)
+
     raw = read_raw_samples(spark, source)
     # Both guards stop at the first qualifying row instead of counting the table.
     if raw.isEmpty():
@@ -62,23 +76,18 @@ def run_signal_quality(
     if samples.isEmpty():
         raise RuntimeError(f"no valid raw sample in {source}; nothing written")
 
-    quarantine_path = f"{target}/quarantine"
-    replace_table(quarantine(raw), quarantine_path)
-    invalid_rows = spark.read.schema(QUARANTINE).parquet(quarantine_path).count()
+    invalid_rows = read(replace(quarantine(raw), "quarantine"), QUARANTINE).count()
     if latest is not None:
         samples = latest_samples(samples, latest)
     metrics = window_metrics(samples, assume_valid=True)
-    metrics_path, anomalies_path = f"{target}/signal_window_metrics", f"{target}/signal_anomalies"
-    replace_table(sorted_for_write(metrics, schemas.WINDOW_KEY), metrics_path)
-    written = read_window_metrics(spark, metrics_path)
+    written = read(replace(sorted_for_write(metrics, schemas.WINDOW_KEY), "signal_window_metrics"), schemas.WINDOW_METRICS)
     metric_rows = require_min_rows(written, "signal_window_metrics", 1)
     # Every valid row lands in exactly one window, so the written counts give the valid total.
     valid_rows = written.agg(F.sum("samples_count")).first()[0] if latest is None else valid_samples(raw).count()
     input_rows = valid_rows + invalid_rows
 
     records = sorted_for_write(anomaly_records(written, detected_at, keep_window=True), schemas.WINDOW_KEY)
-    replace_table(records.select(*schemas.ANOMALY_COLUMNS), anomalies_path)
-    anomaly_rows = read_anomalies(spark, anomalies_path).count()
+    anomaly_rows = read(replace(records.select(*schemas.ANOMALY_COLUMNS), "signal_anomalies"), schemas.ANOMALIES).count()
     return spark.createDataFrame([(input_rows, invalid_rows, metric_rows, anomaly_rows)], SUMMARY)
 
 

@@ -49,7 +49,7 @@ def read_table(
     if fmt == "parquet":
         _check_types(reader.load(source).schema, declared, source)
         return reader.schema(declared).load(source)
-    df = reader.load(source) if fmt != "jdbc" else reader.load()
+    df = reader.load(source) if fmt != "jdbc" else reader.option("dbtable", source).load()
     _check_types(df.schema, declared, source)
     return df.select(*declared.fieldNames())
 

@@ -36,11 +36,15 @@ def append_table(df: DataFrame, target: str, declared: T.StructType | None = Non
 
 
 def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", options=None, partition_by=None):
-    """Replace the whole table, leaving it empty when ``df`` has no rows."""
+    """Replace the whole table, leaving it empty when ``df`` has no rows.  With ``fmt="jdbc"``
+    the target is the database table name and ``options`` carry the connection."""
     w = df.write.format(fmt).options(**(options or {})).mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(target)
+    if fmt == "jdbc":
+        w.option("dbtable", target).save()
+    else:
+        w.save(target)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -164,3 +164,13 @@ def test_compacted_table_prunes_days(spark, odd, tmp_path):
     assert_matches_sql(df, odd, "SELECT * FROM adc_samples WHERE event_time >= TIMESTAMP '2026-03-03' AND event_time < TIMESTAMP '2026-03-04'")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_batch_run_writes_another_format(spark, sf001, tmp_path):
+    from adcwatch.sources.readers import read_table
+
+    target = str(tmp_path / "orc")
+    summary = jobs.run_signal_quality(spark, table_path(sf001, "adc_samples"), target, fmt="orc").first()
+    m = read_table(spark, f"{target}/signal_window_metrics", schemas.WINDOW_METRICS, "orc")
+    assert_matches_sql(m, sf001, metrics.SIGNAL_WINDOW_METRICS_SQL)
+    assert summary.metric_rows == m.count()
