@@ -27,7 +27,7 @@ from adcwatch.operators.selection import latest_samples
 from adcwatch.plans import daytables
 from adcwatch.plans.metrics import SIGNAL_ANOMALIES_SQL, SIGNAL_WINDOW_METRICS_SQL, VALID_SAMPLES_SQL, window_metrics_sql
 from adcwatch.session import new_work_dir
-from adcwatch.sources.readers import read_anomalies, read_raw_samples, read_table, read_window_metrics, table_path
+from adcwatch.sources.readers import read_anomalies, read_raw_samples, read_table, table_path
 from adcwatch.sources.writers import append_table, overwrite_table, replace_table, sorted_for_write
 
 SUMMARY = T.StructType(
