@@ -14,18 +14,19 @@ from adcwatch.operators.selection import latest_samples
 from adcwatch.sources.readers import read_raw_samples, table_path
 
 
-def raw(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def raw_table(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """The raw sample table ``<tables_dir>/adc_samples.parquet`` under its declared schema."""
     return read_raw_samples(spark, table_path(tables_dir, "adc_samples"), start, end)
 
 
 def signal_window_metrics(spark: SparkSession, tables_dir: str, duration: str = "1 second") -> DataFrame:
     """Per 1-second window, device and channel: signal statistics, SNR, clipping and label."""
-    return window_metrics(raw(spark, tables_dir), duration)
+    return window_metrics(raw_table(spark, tables_dir), duration)
 
 
 def window_metrics_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship metrics over 60-second windows, for long-range trend panels."""
-    return window_metrics(raw(spark, tables_dir), "60 seconds")
+    return window_metrics(raw_table(spark, tables_dir), "60 seconds")
 
 
 def signal_window_metrics_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,21 +36,21 @@ def signal_window_metrics_dedup(spark: SparkSession, tables_dir: str) -> DataFra
     Valid samples are placed once by (window, device, channel).  The window is a function of
     the event time, so deduplicating on all columns plus the window keeps the same rows, and
     that placement serves both the deduplication and the window aggregation: one exchange."""
-    keyed = valid_samples(raw(spark, tables_dir)).withColumn("_w", window_start("event_time"))
+    keyed = valid_samples(raw_table(spark, tables_dir)).withColumn("_w", window_start("event_time"))
     placed = keyed.repartition("_w", "device_id", "channel_id")
     return window_metrics(distinct_rows(placed), assume_valid=True, window_col="_w")
 
 
 def latest_samples_metrics(spark: SparkSession, tables_dir: str, n: int = 6000) -> DataFrame:
     """Metrics over only the newest ``n`` valid samples across all series."""
-    return window_metrics(latest_samples(valid_samples(raw(spark, tables_dir)), n), assume_valid=True)
+    return window_metrics(latest_samples(valid_samples(raw_table(spark, tables_dir)), n), assume_valid=True)
 
 
 def resolution_aware_clipping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clipping recounted against each sample's own top code (2^bits - 1, 4095 when the
     resolution is unknown), and the window relabelled."""
     top = F.coalesce(F.pow(F.lit(2.0), F.col("adc_resolution")) - 1.0, F.lit(float(DEFAULT_THRESHOLDS.max_code)))
-    m = window_metrics(raw(spark, tables_dir), clipped=clipping_flag(max_code=top))
+    m = window_metrics(raw_table(spark, tables_dir), clipped=clipping_flag(max_code=top))
     return m.select("window_start", "device_id", "channel_id", "samples_count", "clipping_count", "snr_db", "peak_to_peak", "quality_label")
 
 

@@ -9,46 +9,46 @@ from pyspark.sql import DataFrame, SparkSession
 from adcwatch.operators import inventory, signals, sketches
 from adcwatch.operators.dedup import distinct_rows
 from adcwatch.operators.metrics import valid_samples
-from adcwatch.plans.metrics import VALID_SAMPLES_SQL, raw
+from adcwatch.plans.metrics import VALID_SAMPLES_SQL, raw_table
 
 SCAN_START = dt.datetime(2026, 3, 3)
 SCAN_END = dt.datetime(2026, 3, 4)
 
 
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_samples(raw(spark, tables_dir))
+    return valid_samples(raw_table(spark, tables_dir))
 
 
 def raw_samples_scan(spark: SparkSession, tables_dir: str, start=SCAN_START, end=SCAN_END) -> DataFrame:
     """Raw samples with ``start <= event_time < end``, read under the declared schema."""
-    return raw(spark, tables_dir, start, end)
+    return raw_table(spark, tables_dir, start, end)
 
 
 def raw_sample_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct raw row (redelivered uploads collapsed)."""
-    return distinct_rows(raw(spark, tables_dir))
+    return distinct_rows(raw_table(spark, tables_dir))
 
 
 def invalid_sample_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that cannot enter the metrics, each with the first failed rule."""
-    return inventory.quarantine(raw(spark, tables_dir))
+    return inventory.quarantine(raw_table(spark, tables_dir))
 
 
 def adc_quantize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample's code recomputed from its voltage with its own converter settings."""
-    return inventory.with_expected_code(raw(spark, tables_dir)).select(
+    return inventory.with_expected_code(raw_table(spark, tables_dir)).select(
         "event_time", "device_id", "channel_id", "sample_index", "batch_id", "voltage", "adc_value", "expected_code"
     )
 
 
 def adc_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: stored codes that disagree with the recomputed code."""
-    return inventory.adc_code_audit(raw(spark, tables_dir))
+    return inventory.adc_code_audit(raw_table(spark, tables_dir))
 
 
 def series_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog of every series: volume, validity, batches, time range and active windows."""
-    return inventory.series_inventory(raw(spark, tables_dir))
+    return inventory.series_inventory(raw_table(spark, tables_dir))
 
 
 def batch_sample_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def batch_sample_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upload batches that contain repeated rows."""
-    return inventory.duplicate_sample_report(raw(spark, tables_dir))
+    return inventory.duplicate_sample_report(raw_table(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and day: samples ingested over an hour after capture, and the worst delay."""
-    return inventory.late_arrival_report(raw(spark, tables_dir))
+    return inventory.late_arrival_report(raw_table(spark, tables_dir))
 
 
 def voltage_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adcwatch.operators import registry as reg
-from adcwatch.plans.metrics import SIGNAL_WINDOW_METRICS_SQL, raw, signal_window_metrics
+from adcwatch.plans.metrics import SIGNAL_WINDOW_METRICS_SQL, raw_table, signal_window_metrics
 from adcwatch.sources.readers import read_devices, table_path
 
 
@@ -20,7 +20,7 @@ def device_enriched_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unregistered_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices sending samples without a registry entry."""
-    return reg.unregistered_devices(raw(spark, tables_dir), devices(spark, tables_dir))
+    return reg.unregistered_devices(raw_table(spark, tables_dir), devices(spark, tables_dir))
 
 
 def registry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def registry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def settings_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose samples disagree with the current registration's converter settings."""
-    return reg.settings_mismatch(raw(spark, tables_dir), devices(spark, tables_dir))
+    return reg.settings_mismatch(raw_table(spark, tables_dir), devices(spark, tables_dir))
 
 
 def site_quality_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def site_quality_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered devices silent for over 24 hours before the newest sample, or never seen."""
-    return reg.stale_devices(raw(spark, tables_dir), devices(spark, tables_dir))
+    return reg.stale_devices(raw_table(spark, tables_dir), devices(spark, tables_dir))
 
 
 def snr_percentiles_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,12 +105,12 @@ def sample_rate_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retired_device_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retired devices that still sent samples after their decommissioning time."""
-    return reg.retired_device_activity(raw(spark, tables_dir), devices(spark, tables_dir))
+    return reg.retired_device_activity(raw_table(spark, tables_dir), devices(spark, tables_dir))
 
 
 def channel_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices reporting more channel ids than their registration declares."""
-    return reg.channel_count_mismatch(raw(spark, tables_dir), devices(spark, tables_dir))
+    return reg.channel_count_mismatch(raw_table(spark, tables_dir), devices(spark, tables_dir))
 
 
 SAMPLE_RATE_MISMATCH_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adcwatch.operators import series
 from adcwatch.operators.baselines import robust_baseline
 from adcwatch.operators.metrics import window_metrics
-from adcwatch.plans.metrics import SIGNAL_WINDOW_METRICS_SQL, VALID_SAMPLES_SQL, raw, signal_window_metrics
+from adcwatch.plans.metrics import SIGNAL_WINDOW_METRICS_SQL, VALID_SAMPLES_SQL, raw_table, signal_window_metrics
 
 
 def device_health_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def window_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship windows with the simulator mode shared by all their valid samples (null when the
     samples hold a null or more than one mode), computed in the same aggregation."""
     m = window_metrics(
-        raw(spark, tables_dir),
+        raw_table(spark, tables_dir),
         extra={
             "_lo": F.min("signal_mode"),
             "_hi": F.max("signal_mode"),
