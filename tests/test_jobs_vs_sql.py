@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adcwatch.plans import raw, registry, stored, windows
+from adcwatch.plans import raw, registry, stored, tables, windows
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -52,6 +52,14 @@ CASES = [
     (stored.anomaly_log_validation, stored.ANOMALY_LOG_VALIDATION_SQL),
     (stored.anomalies_from_stored_metrics, stored.ANOMALIES_FROM_STORED_METRICS_SQL),
     (stored.metrics_reconcile, stored.METRICS_RECONCILE_SQL),
+    (tables.raw_samples_append, tables.RAW_SAMPLES_APPEND_SQL),
+    (tables.metrics_ordered, tables.METRICS_ORDERED_SQL),
+    (tables.partition_by_series, tables.PARTITION_BY_SERIES_SQL),
+    (tables.sorted_table_write, tables.SORTED_TABLE_WRITE_SQL),
+    (tables.run_summary, tables.RUN_SUMMARY_SQL),
+    (tables.table_row_count, tables.TABLE_ROW_COUNT_SQL),
+    (tables.non_empty_guard, tables.NON_EMPTY_GUARD_SQL),
+    (tables.anomaly_windows, tables.ANOMALY_WINDOWS_SQL),
 ]
 
 

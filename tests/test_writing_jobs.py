@@ -174,3 +174,28 @@ def test_batch_run_writes_another_format(spark, sf001, tmp_path):
     m = read_table(spark, f"{target}/signal_window_metrics", schemas.WINDOW_METRICS, "orc")
     assert_matches_sql(m, sf001, metrics.SIGNAL_WINDOW_METRICS_SQL)
     assert summary.metric_rows == m.count()
+
+
+def test_ordered_and_clustered_outputs(spark, sf001, tmp_path):
+    from adcwatch.plans import tables
+
+    keys = [(r.window_start, r.device_id, r.channel_id) for r in tables.metrics_ordered(spark, sf001).collect()]
+    assert keys == sorted(keys)
+    written = tables.sorted_table_write(spark, sf001)
+    per_file = (
+        written.withColumn("f", F.input_file_name())
+        .groupBy("f").agg(F.min(F.struct("window_start", "device_id", "channel_id")).alias("lo"),
+                          F.max(F.struct("window_start", "device_id", "channel_id")).alias("hi"))
+        .orderBy("lo").collect()
+    )
+    # Range-clustered: the files cover disjoint, increasing key ranges.
+    assert all(tuple(a.hi) < tuple(b.lo) for a, b in zip(per_file, per_file[1:]))
+
+
+def test_guard_raises_on_empty_table(spark, tmp_path):
+    from adcwatch.plans import tables
+
+    empty = str(tmp_path / "empty")
+    spark.createDataFrame([], schemas.RAW_SAMPLES).write.parquet(f"{empty}/adc_samples.parquet")
+    with pytest.raises(RuntimeError, match="no raw samples"):
+        tables.non_empty_guard(spark, empty)
