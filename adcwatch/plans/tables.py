@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from adcwatch import schemas
 from adcwatch.operators.anomalies import anomaly_filter
 from adcwatch.operators.metrics import metrics_ordered as order_metrics
-from adcwatch.operators.metrics import partition_by_series as place_by_series
 from adcwatch.plans.metrics import SIGNAL_WINDOW_METRICS_SQL, raw_table, signal_window_metrics
 from adcwatch.session import new_work_dir
 from adcwatch.sources.readers import read_raw_samples, read_window_metrics, table_path
@@ -29,11 +28,6 @@ def metrics_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_metrics(signal_window_metrics(spark, tables_dir))
 
 
-def partition_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw rows placed so that each series sits in one partition (rows unchanged)."""
-    return place_by_series(raw_table(spark, tables_dir))
-
-
 def sorted_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship metrics written clustered by their sort key (range partitions, sorted inside)
     and read back."""
@@ -69,7 +63,6 @@ def anomaly_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RAW_SAMPLES_APPEND_SQL = "SELECT * FROM adc_samples UNION ALL SELECT * FROM adc_samples"
 METRICS_ORDERED_SQL = SIGNAL_WINDOW_METRICS_SQL
-PARTITION_BY_SERIES_SQL = "SELECT * FROM adc_samples"
 SORTED_TABLE_WRITE_SQL = SIGNAL_WINDOW_METRICS_SQL
 RUN_SUMMARY_SQL = f"""
 SELECT count(*) AS metric_rows, CAST(count_if(quality_label <> 'normal') AS BIGINT) AS anomaly_rows

@@ -54,7 +54,6 @@ CASES = [
     (stored.metrics_reconcile, stored.METRICS_RECONCILE_SQL),
     (tables.raw_samples_append, tables.RAW_SAMPLES_APPEND_SQL),
     (tables.metrics_ordered, tables.METRICS_ORDERED_SQL),
-    (tables.partition_by_series, tables.PARTITION_BY_SERIES_SQL),
     (tables.sorted_table_write, tables.SORTED_TABLE_WRITE_SQL),
     (tables.run_summary, tables.RUN_SUMMARY_SQL),
     (tables.table_row_count, tables.TABLE_ROW_COUNT_SQL),
