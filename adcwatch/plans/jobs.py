@@ -1,8 +1,9 @@
 """Writing jobs: the batch run, ingest, merges into stored tables, compaction and the
 incremental run.
 
-Every table write stages the new contents completely and swaps them in (``replace_table``), so
-a failure mid-run leaves the previous table readable, and a rerun with the same parameters
+Whole-table writes stage the new contents completely and swap them in (``replace_table``), so a
+failure mid-run leaves the previous table readable; merges into the day-partitioned metrics
+table rewrite only the days they touch (``plans.daytables``).  A rerun with the same parameters
 produces the same tables.  Jobs that return a table read it back from storage.  When no target
 folder is given, a job writes below a fresh folder in the session's shared checkpoint folder.
 """
