@@ -79,3 +79,44 @@ def test_schema_mismatch_is_an_error(spark, tmp_path):
     spark.range(3).select(F.col("id").alias("event_time")).write.parquet(bad)
     with pytest.raises(SchemaMismatch):
         read_raw_samples(spark, bad)
+
+
+def _static_plan(spark, df) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_read_only_jobs_stay_in_the_jvm_and_scan_raw_once(spark, sf001):
+    import re
+
+    from adcwatch.__main__ import available
+
+    writing = {"adcwatch.plans.jobs", "adcwatch.plans.incremental", "adcwatch.plans.learning", "adcwatch.plans.tables"}
+    checked = 0
+    for name, fn in sorted(available().items()):
+        if fn.__module__ in writing or name in ("robust_series_baseline", "raw_table", "valid", "devices", "stored_metrics",
+                                                 "stored_anomalies", "window_modes"):
+            continue
+        plan = _static_plan(spark, fn(spark, sf001))
+        assert "EvalPython" not in plan, name
+        assert len(re.findall(r"FileScan parquet[^\n]*adc_samples", plan)) <= 1, name
+        checked += 1
+    assert checked >= 45
+
+
+def test_single_exchange_rewrites(spark, sf01):
+    from adcwatch.plans import raw as raw_jobs
+    from adcwatch.plans import windows
+
+    dedup = _static_plan(spark, metrics.signal_window_metrics_dedup(spark, sf01))
+    assert dedup.count("Exchange hashpartitioning") == 1
+    corr = _static_plan(spark, raw_jobs.channel_correlation(spark, sf01))
+    # One exchange places the samples (the self-join's second side reuses it), one carries the
+    # small per-pair partial aggregates.
+    real = [line for line in corr.split("\n") if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert corr.count("ReusedExchange") == 1 and len(real) == 2
+    top = _static_plan(spark, windows.top_noisy_windows(spark, sf01))
+    assert "WindowGroupLimit" in top and "Partial" in top
