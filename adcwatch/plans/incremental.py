@@ -13,6 +13,8 @@ rewrites only the days it touched, not the whole history.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,10 +76,10 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
     )
     bounds = touched.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
     if bounds["lo"] is not None:
-        # The touched windows' time span limits the re-read of received rows at the scan.
-        span = received.where(
-            (F.col("event_time") >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
-            & (F.col("event_time") < F.timestamp_add("SECOND", F.lit(1), F.lit(bounds["hi"]).cast("timestamp_ntz")))
+        # The touched windows' time span limits the re-read of received rows at the scan (and, on
+        # a raw table laid out by event date, to the folders of those days).
+        span = read_raw_samples(spark, source, bounds["lo"], bounds["hi"] + dt.timedelta(seconds=1)).where(
+            F.col("ingested_at") <= up_to_lit
         )
         keyed = valid_samples(span).withColumn("_w", window_start("event_time"))
         t = broadcast_if_small(touched.withColumnRenamed("window_start", "_w"))
