@@ -51,3 +51,24 @@ def test_window_metrics_match_numpy(spark, rows, parts):
         assert r.peak_to_peak == float(v.max() - v.min())
         label = "clipping" if clipped else "noisy" if snr < 15 else "signal_loss" if v.max() - v.min() < 0.1 else "normal"
         assert r.quality_label == label
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.just(float("nan")), st.floats(-2.0, 7.0, allow_nan=False)),
+                          st.sampled_from([3.3, 5.0, 1.8, 0.0]), st.sampled_from([8, 10, 12, 16])), min_size=1, max_size=40))
+def test_quantizer_matches_python_rounding(spark, rows):
+    from pyspark.sql import functions as F
+
+    from adcwatch.functions.rules import adc_quantize
+
+    df = spark.createDataFrame(rows, "v double, vref double, bits int")
+    got = [r.code for r in df.select(adc_quantize("v", F.col("vref"), F.col("bits")).alias("code")).collect()]
+    for (v, vref, bits), code in zip(rows, got):
+        top = 2 ** bits - 1
+        if v is None or vref <= 0:
+            assert code is None
+        elif math.isnan(v):
+            assert code == top
+        else:
+            # Python's round() is half to even, as the converter model specifies.
+            assert code == round(min(max(v, 0.0), vref) / vref * top)
