@@ -3,6 +3,8 @@
     python -m adcwatch list
     python -m adcwatch run signal_window_metrics --tables /data/adc --out /data/out/metrics
     spark-submit adcwatch/__main__.py run signal_quality_job --tables /data/adc --target /data/results
+    spark-submit adcwatch/__main__.py stream window_metrics --landing /data/landing --out /data/live \
+        --checkpoints /data/checkpoints/live
 """
 
 from __future__ import annotations
@@ -30,6 +32,26 @@ def available() -> dict:
     return found
 
 
+STREAMS = ("window_metrics", "anomaly_alerts", "capture_sessions", "raw_ingest", "device_last_seen")
+
+
+def start_stream(spark, name: str, landing: str, out: str, checkpoints: str) -> list:
+    """Start one streaming job's queries."""
+    from adcwatch.streaming import jobs as streaming
+
+    if name == "window_metrics":
+        return streaming.start_window_metrics(spark, landing, out, checkpoints)
+    if name == "anomaly_alerts":
+        return [streaming.start_anomaly_alerts(spark, out, checkpoints)]
+    if name == "capture_sessions":
+        return streaming.start_sessions(spark, landing, out, checkpoints)
+    if name == "raw_ingest":
+        return streaming.start_raw_ingest(spark, landing, out, checkpoints)
+    if name == "device_last_seen":
+        return [streaming.start_device_last_seen(spark, landing, out, checkpoints)]
+    raise ValueError(f"unknown stream {name}")
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="adcwatch")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -40,8 +62,28 @@ def main(argv=None) -> int:
     run.add_argument("--out", help="write the result here as Parquet (default: show it)")
     run.add_argument("--target", help="target folder for jobs that write tables")
     run.add_argument("--master", help="Spark master, for runs outside spark-submit")
+    stream = sub.add_parser("stream", help="run one streaming job")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--landing", help="folder (or glob) where sample files arrive")
+    stream.add_argument("--out", required=True, help="folder of the job's output tables")
+    stream.add_argument("--checkpoints", required=True, help="shared folder for the queries' progress")
+    stream.add_argument("--drain", action="store_true", help="process the files present now, then stop")
+    stream.add_argument("--master", help="Spark master, for runs outside spark-submit")
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        from adcwatch.session import build_session
+        from adcwatch.streaming.jobs import drain
+
+        if args.name != "anomaly_alerts" and not args.landing:
+            parser.error("--landing is required")
+        queries = start_stream(build_session(master=args.master), args.name, args.landing, args.out, args.checkpoints)
+        if args.drain:
+            drain(queries)
+        else:
+            queries[0].sparkSession.streams.awaitAnyTermination()
+        return 0
+
     registry_of_jobs = available()
     if args.command == "list":
         for name, fn in sorted(registry_of_jobs.items()):

@@ -105,3 +105,14 @@ def test_device_last_seen(spark, tmp_path):
     rows = [r for f in FILES[:3] for r in f if r[1] is not None]
     assert got["d1"][0] == sum(1 for r in rows if r[1] == "d1")
     assert got["d2"] == (sum(1 for r in rows if r[1] == "d2"), max(r[0] for r in rows if r[1] == "d2"))
+
+
+def test_command_line_stream_drain(spark, tmp_path):
+    from adcwatch.__main__ import main
+
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(len(FILES)):
+        _write(spark, landing, i)
+    assert main(["stream", "window_metrics", "--landing", f"{landing}/*", "--out", out, "--checkpoints", ck, "--drain"]) == 0
+    got = spark.read.schema(schemas.WINDOW_METRICS).parquet(f"{out}/signal_window_metrics")
+    assert got.count() == window_metrics(_on_time(_all(spark))).count()
