@@ -35,20 +35,21 @@ def available() -> dict:
 STREAMS = ("window_metrics", "anomaly_alerts", "capture_sessions", "raw_ingest", "device_last_seen")
 
 
-def start_stream(spark, name: str, landing: str, out: str, checkpoints: str) -> list:
+def start_stream(spark, name: str, landing: str, out: str, checkpoints: str, files_per_trigger: int = 100) -> list:
     """Start one streaming job's queries."""
     from adcwatch.streaming import jobs as streaming
 
+    n = files_per_trigger
     if name == "window_metrics":
-        return streaming.start_window_metrics(spark, landing, out, checkpoints)
+        return streaming.start_window_metrics(spark, landing, out, checkpoints, n)
     if name == "anomaly_alerts":
         return [streaming.start_anomaly_alerts(spark, out, checkpoints)]
     if name == "capture_sessions":
-        return streaming.start_sessions(spark, landing, out, checkpoints)
+        return streaming.start_sessions(spark, landing, out, checkpoints, n)
     if name == "raw_ingest":
-        return streaming.start_raw_ingest(spark, landing, out, checkpoints)
+        return streaming.start_raw_ingest(spark, landing, out, checkpoints, n)
     if name == "device_last_seen":
-        return [streaming.start_device_last_seen(spark, landing, out, checkpoints)]
+        return [streaming.start_device_last_seen(spark, landing, out, checkpoints, n)]
     raise ValueError(f"unknown stream {name}")
 
 
@@ -68,6 +69,7 @@ def main(argv=None) -> int:
     stream.add_argument("--out", required=True, help="folder of the job's output tables")
     stream.add_argument("--checkpoints", required=True, help="shared folder for the queries' progress")
     stream.add_argument("--drain", action="store_true", help="process the files present now, then stop")
+    stream.add_argument("--files-per-trigger", type=int, default=100, help="files per micro-batch")
     stream.add_argument("--master", help="Spark master, for runs outside spark-submit")
     args = parser.parse_args(argv)
 
@@ -77,7 +79,8 @@ def main(argv=None) -> int:
 
         if args.name != "anomaly_alerts" and not args.landing:
             parser.error("--landing is required")
-        queries = start_stream(build_session(master=args.master), args.name, args.landing, args.out, args.checkpoints)
+        queries = start_stream(build_session(master=args.master), args.name, args.landing, args.out, args.checkpoints,
+                               args.files_per_trigger)
         if args.drain:
             drain(queries)
         else:

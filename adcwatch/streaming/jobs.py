@@ -18,7 +18,12 @@ from adcwatch.operators.metrics import finish_metrics, measure_aggregates
 LATE = "10 minutes"
 
 
-def sample_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+# Files per micro-batch.  Any size keeps results exact: every row of a later batch arrived after
+# every row of an earlier one, which is all the lateness rule and the watermark rely on.
+FILES_PER_TRIGGER = 100
+
+
+def sample_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Raw sample files arriving in ``landing``, read under the declared schema in arrival order."""
     return (
         spark.readStream.schema(schemas.RAW_SAMPLES)
@@ -84,9 +89,9 @@ def streaming_sessions(stream: DataFrame, gap: str = "1 second", lateness: str =
     return out
 
 
-def start_window_metrics(spark: SparkSession, landing: str, out: str, checkpoints: str) -> list[StreamingQuery]:
+def start_window_metrics(spark: SparkSession, landing: str, out: str, checkpoints: str, files_per_trigger: int = FILES_PER_TRIGGER) -> list[StreamingQuery]:
     """Final metrics to ``<out>/signal_window_metrics`` and late rows to ``<out>/late_samples``."""
-    stream = sample_stream(spark, landing)
+    stream = sample_stream(spark, landing, files_per_trigger)
     return [
         _file_sink(streaming_window_metrics(stream), f"{out}/signal_window_metrics", f"{checkpoints}/metrics"),
         _file_sink(_late_rows(stream, 600.0), f"{out}/late_samples", f"{checkpoints}/late"),
@@ -102,28 +107,28 @@ def start_anomaly_alerts(spark: SparkSession, out: str, checkpoints: str) -> Str
     return _file_sink(records, f"{out}/signal_anomalies", f"{checkpoints}/anomalies")
 
 
-def start_sessions(spark: SparkSession, landing: str, out: str, checkpoints: str) -> list[StreamingQuery]:
-    stream = sample_stream(spark, landing)
+def start_sessions(spark: SparkSession, landing: str, out: str, checkpoints: str, files_per_trigger: int = FILES_PER_TRIGGER) -> list[StreamingQuery]:
+    stream = sample_stream(spark, landing, files_per_trigger)
     return [
         _file_sink(streaming_sessions(stream), f"{out}/capture_sessions", f"{checkpoints}/sessions"),
         _file_sink(_late_rows(stream, 600.0), f"{out}/late_samples", f"{checkpoints}/late"),
     ]
 
 
-def start_raw_ingest(spark: SparkSession, landing: str, out: str, checkpoints: str) -> list[StreamingQuery]:
+def start_raw_ingest(spark: SparkSession, landing: str, out: str, checkpoints: str, files_per_trigger: int = FILES_PER_TRIGGER) -> list[StreamingQuery]:
     """Accepted rows appended to ``<out>/raw_adc_samples``, rejected ones (with the missing
     field) to ``<out>/quarantine``; each file sink commits every input row exactly once."""
-    accepted, rejected = split_batch(sample_stream(spark, landing))
+    accepted, rejected = split_batch(sample_stream(spark, landing, files_per_trigger))
     return [
         _file_sink(accepted, f"{out}/raw_adc_samples", f"{checkpoints}/accepted"),
         _file_sink(rejected, f"{out}/quarantine", f"{checkpoints}/rejected"),
     ]
 
 
-def start_device_last_seen(spark: SparkSession, landing: str, out: str, checkpoints: str) -> StreamingQuery:
+def start_device_last_seen(spark: SparkSession, landing: str, out: str, checkpoints: str, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Per device: latest event time, latest ingestion time and rows, kept in the state store and
     written as the whole table each epoch, so a replayed epoch rewrites the same contents."""
-    stream = sample_stream(spark, landing)
+    stream = sample_stream(spark, landing, files_per_trigger)
     state = stream.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
         F.max("event_time").alias("last_event_time"),
         F.max("ingested_at").alias("last_ingested_at"),

@@ -56,10 +56,10 @@ def test_window_metrics_restart_and_late_rows(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     for i in (0, 1):
         _write(spark, landing, i)
-    st.drain(st.start_window_metrics(spark, f"{landing}/*", out, ck))
+    st.drain(st.start_window_metrics(spark, f"{landing}/*", out, ck, files_per_trigger=1))
     for i in (2, 3, 4):
         _write(spark, landing, i)
-    st.drain(st.start_window_metrics(spark, f"{landing}/*", out, ck))
+    st.drain(st.start_window_metrics(spark, f"{landing}/*", out, ck, files_per_trigger=1))
     got = spark.read.schema(schemas.WINDOW_METRICS).parquet(f"{out}/signal_window_metrics")
     expected = window_metrics(_on_time(_all(spark)))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
@@ -74,7 +74,7 @@ def test_sessions_stream(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     for i in range(len(FILES)):
         _write(spark, landing, i)
-    st.drain(st.start_sessions(spark, f"{landing}/*", out, ck))
+    st.drain(st.start_sessions(spark, f"{landing}/*", out, ck, files_per_trigger=1))
     got = spark.read.parquet(f"{out}/capture_sessions")
     valid = _on_time(_all(spark)).where(F.col("device_id").isNotNull() & F.col("channel_id").isNotNull() & ~F.isnan("voltage"))
     expected = capture_sessions(valid)
@@ -84,11 +84,11 @@ def test_sessions_stream(spark, tmp_path):
 def test_ingest_exactly_once_across_restart(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     _write(spark, landing, 0)
-    st.drain(st.start_raw_ingest(spark, f"{landing}/*", out, ck))
+    st.drain(st.start_raw_ingest(spark, f"{landing}/*", out, ck, files_per_trigger=1))
     _write(spark, landing, 1)
     _write(spark, landing, 2)
-    st.drain(st.start_raw_ingest(spark, f"{landing}/*", out, ck))
-    st.drain(st.start_raw_ingest(spark, f"{landing}/*", out, ck))
+    st.drain(st.start_raw_ingest(spark, f"{landing}/*", out, ck, files_per_trigger=1))
+    st.drain(st.start_raw_ingest(spark, f"{landing}/*", out, ck, files_per_trigger=1))
     raw = spark.read.schema(schemas.RAW_SAMPLES).parquet(f"{out}/raw_adc_samples")
     accepted = [r for f in FILES[:3] for r in f if all(x is not None for x in r[:8])]
     assert sorted(map(str, (tuple(r) for r in raw.collect()))) == sorted(map(str, accepted))
@@ -100,7 +100,7 @@ def test_device_last_seen(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     for i in (0, 1, 2):
         _write(spark, landing, i)
-    st.drain([st.start_device_last_seen(spark, f"{landing}/*", out, ck)])
+    st.drain([st.start_device_last_seen(spark, f"{landing}/*", out, ck, files_per_trigger=1)])
     got = {r.device_id: (r.rows, r.last_event_time) for r in spark.read.parquet(f"{out}/device_last_seen").collect()}
     rows = [r for f in FILES[:3] for r in f if r[1] is not None]
     assert got["d1"][0] == sum(1 for r in rows if r[1] == "d1")
@@ -113,6 +113,7 @@ def test_command_line_stream_drain(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     for i in range(len(FILES)):
         _write(spark, landing, i)
-    assert main(["stream", "window_metrics", "--landing", f"{landing}/*", "--out", out, "--checkpoints", ck, "--drain"]) == 0
+    assert main(["stream", "window_metrics", "--landing", f"{landing}/*", "--out", out, "--checkpoints", ck, "--drain",
+                 "--files-per-trigger", "1"]) == 0
     got = spark.read.schema(schemas.WINDOW_METRICS).parquet(f"{out}/signal_window_metrics")
     assert got.count() == window_metrics(_on_time(_all(spark))).count()
