@@ -63,3 +63,31 @@ def test_unpartitioned_merge_operators(spark):
     assert sorted((r.window_start, r.device_id, r.samples_count) for r in rr.collect()) == [
         (D1, "a", 1), (D1, "a", 2), (D2, "b", 3), (D3, "a", 1)
     ]
+
+
+def test_init_tables_is_safe_to_repeat(spark, tmp_path):
+    from adcwatch.sources.readers import read_raw_samples
+    from adcwatch.sources.writers import append_table, init_tables
+
+    root = str(tmp_path / "db")
+    paths = init_tables(spark, root)
+    assert set(paths) == {"raw_adc_samples", "signal_window_metrics", "signal_anomalies"}
+    assert read_raw_samples(spark, paths["raw_adc_samples"]).count() == 0
+    rows = [(D1, "d", "c", 0, 12, 3.3, 2000, 1.6, None, 1, D1)]
+    append_table(spark.createDataFrame(rows, schemas.RAW_SAMPLES), paths["raw_adc_samples"], schemas.RAW_SAMPLES)
+    init_tables(spark, root)  # again: existing tables keep their rows
+    assert read_raw_samples(spark, paths["raw_adc_samples"]).count() == 1
+
+
+def test_append_matches_columns_by_name(spark, tmp_path):
+    from adcwatch.sources.readers import read_raw_samples
+    from adcwatch.sources.writers import append_table
+
+    target = str(tmp_path / "raw")
+    rows = [(D1, "d", "c", 0, 12, 3.3, 2000, 1.6, "normal", 7, D1)]
+    df = spark.createDataFrame(rows, schemas.RAW_SAMPLES)
+    shuffled = df.select(*reversed(df.columns))
+    append_table(shuffled, target, schemas.RAW_SAMPLES)
+    append_table(shuffled, target, schemas.RAW_SAMPLES)
+    got = [tuple(r) for r in read_raw_samples(spark, target).collect()]
+    assert got == rows * 2
