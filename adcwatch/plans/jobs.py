@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from adcwatch import schemas
 from adcwatch.config import DEFAULT_DETECTED_AT
 from adcwatch.operators.anomalies import anomaly_records
-from adcwatch.operators.checks import require_min_rows, row_count_check
+from adcwatch.operators.checks import row_count_check
 from adcwatch.operators.ingest import split_batch
 from adcwatch.operators.inventory import quarantine
 from adcwatch.operators.merge import replace_run
@@ -70,11 +70,11 @@ def run_signal_quality(
         return read_table(spark, where, schema, fmt, options)
 
     raw = read_raw_samples(spark, source)
-    # Both guards stop at the first qualifying row instead of counting the table.
-    if raw.isEmpty():
-        raise RuntimeError(f"table {source} has 0 rows, fewer than the minimum 1")
     samples = valid_samples(raw)
+    # One-row probes instead of counts; a valid sample also proves the table is not empty.
     if samples.isEmpty():
+        if raw.isEmpty():
+            raise RuntimeError(f"table {source} has 0 rows, fewer than the minimum 1")
         raise RuntimeError(f"no valid raw sample in {source}; nothing written")
 
     invalid_rows = read(replace(quarantine(raw), "quarantine"), QUARANTINE).count()
@@ -82,9 +82,12 @@ def run_signal_quality(
         samples = latest_samples(samples, latest)
     metrics = window_metrics(samples, assume_valid=True)
     written = read(replace(sorted_for_write(metrics, schemas.WINDOW_KEY), "signal_window_metrics"), schemas.WINDOW_METRICS)
-    metric_rows = require_min_rows(written, "signal_window_metrics", 1)
     # Every valid row lands in exactly one window, so the written counts give the valid total.
-    valid_rows = written.agg(F.sum("samples_count")).first()[0] if latest is None else valid_samples(raw).count()
+    totals = written.agg(F.count(F.lit(1)).alias("rows"), F.sum("samples_count").alias("samples")).first()
+    metric_rows = totals["rows"]
+    if metric_rows < 1:
+        raise RuntimeError(f"table signal_window_metrics has {metric_rows} rows, fewer than the minimum 1")
+    valid_rows = totals["samples"] if latest is None else valid_samples(raw).count()
     input_rows = valid_rows + invalid_rows
 
     records = sorted_for_write(anomaly_records(written, detected_at, keep_window=True), schemas.WINDOW_KEY)

@@ -199,3 +199,16 @@ def test_guard_raises_on_empty_table(spark, tmp_path):
     spark.createDataFrame([], schemas.RAW_SAMPLES).write.parquet(f"{empty}/adc_samples.parquet")
     with pytest.raises(RuntimeError, match="no raw samples"):
         tables.non_empty_guard(spark, empty)
+
+
+def test_batch_run_on_empty_table_raises_before_writing(spark, tmp_path):
+    from adcwatch.operators.checks import require_min_rows
+
+    empty = str(tmp_path / "empty")
+    spark.createDataFrame([], schemas.RAW_SAMPLES).write.parquet(f"{empty}/adc_samples.parquet")
+    target = str(tmp_path / "run")
+    with pytest.raises(RuntimeError, match="0 rows"):
+        jobs.signal_quality_job(spark, empty, target=target)
+    assert not os.path.exists(target) or not os.listdir(target)
+    with pytest.raises(RuntimeError, match="fewer than the minimum 1"):
+        require_min_rows(spark.read.parquet(f"{empty}/adc_samples.parquet"), "adc_samples", 1)
