@@ -42,16 +42,19 @@ def seed(df: DataFrame, path: str, day_of: str = "window_start") -> None:
 
 
 def merge(spark: SparkSession, fresh: DataFrame, path: str, schema: T.StructType, drop_keys: DataFrame | None = None,
-          key=schemas.WINDOW_KEY, day_of: str = "window_start") -> None:
+          key=schemas.WINDOW_KEY, day_of: str = "window_start", materialized: bool = False) -> None:
     """Drop the stored rows whose ``key`` is in ``drop_keys`` (default: the fresh rows' keys),
     keep all others and add the fresh rows.  Only the days of the dropped keys and fresh rows
     are rewritten; if one of them would be left without rows, the table is replaced as a whole
-    instead, since a partition overwrite cannot remove a day.  ``day_of`` must be a key column."""
+    instead, since a partition overwrite cannot remove a day.  ``day_of`` must be a key column.
+    ``materialized`` says ``fresh`` and ``drop_keys`` are already checkpointed (or otherwise
+    cheap to read twice), so they are not checkpointed again."""
     ensure_checkpoint_dir(spark)
     key = list(key)
-    fresh = fresh.withColumn(DAY, F.to_date(day_of)).checkpoint()
+    fresh = fresh.withColumn(DAY, F.to_date(day_of))
     drop = (fresh.select(*key) if drop_keys is None else drop_keys.select(*key)).distinct().withColumn(DAY, F.to_date(day_of))
-    drop = drop.checkpoint()
+    if not materialized:
+        fresh, drop = fresh.checkpoint(), drop.checkpoint()
     days = drop.select(DAY).unionByName(fresh.select(DAY)).distinct()
     stored = read(spark, path, schema)
     affected = stored.join(broadcast_if_small(days), DAY, "left_semi")

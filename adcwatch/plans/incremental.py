@@ -85,9 +85,10 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
         t = broadcast_if_small(touched.withColumnRenamed("window_start", "_w"))
         recomputed = window_metrics(keyed.join(t, ["_w", "device_id", "channel_id"], "left_semi").drop("_w"), assume_valid=True)
         recomputed = recomputed.checkpoint()
-        daytables.merge(spark, recomputed, state.metrics, schemas.WINDOW_METRICS, drop_keys=touched)
+        # Both inputs are checkpointed already (records are a projection of the recomputed rows).
+        daytables.merge(spark, recomputed, state.metrics, schemas.WINDOW_METRICS, drop_keys=touched, materialized=True)
         records = anomaly_records(recomputed, detected_at, keep_window=True)
-        daytables.merge(spark, records, state.anomalies, ANOMALIES_WITH_WINDOW, drop_keys=touched)
+        daytables.merge(spark, records, state.anomalies, ANOMALIES_WITH_WINDOW, drop_keys=touched, materialized=True)
     # One row per committed run, appended; the newest run's row is the mark.
     spark.createDataFrame([(up_to, run + 1)], MARK).coalesce(1).write.mode("append").parquet(state.mark)
     return True
