@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcwatch.llm import bpe, minhash, packing, perplexity, quality_rules
+from adcwatch.llm import bpe, embeddings, licences, minhash, packing, perplexity, quality_rules, sharding, urls
 
 
 def tokenizer_file() -> str:
@@ -52,3 +52,24 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """Where every piece of every document lies in the training sequences."""
     pieces = packing.cut_documents(_table(spark, tables_dir, "documents"), tokenizer or tokenizer_file())
     return packing.pack_pieces(pieces)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates and their group."""
+    return embeddings.similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each crawled page's address is allowed, and by which rule."""
+    return urls.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard from 0 to 39 and a place in it for every document, clustered by source, language and size."""
+    placed = sharding.shard_documents(_table(spark, tables_dir, "documents"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licences.scan_licences(_table(spark, tables_dir, "documents"))
