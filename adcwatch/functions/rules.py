@@ -91,7 +91,7 @@ def noise_level(stddev: Column, min_v: Column, max_v: Column) -> Column:
 def snr_db(rms: Column, noise: Column) -> Column:
     """20*log10(rms / noise) when noise > 0, else 0.0.  The division stays inside the branch
     so that ANSI mode never sees a division by zero."""
-    return F.when(noise > 0, F.lit(20.0) * F.log10(F.abs(rms) / noise)).otherwise(F.lit(0.0))
+    return F.when(noise > 0, F.lit(20.0) * F.log10(rms / noise)).otherwise(F.lit(0.0))
 
 
 def quality_label(

@@ -10,6 +10,7 @@ checkpoint folder, so lineage stays short and a lost executor recomputes at most
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,15 @@ from adcwatch.session import ensure_checkpoint_dir
 SERIES = ("device_id", "channel_id")
 
 
-def robust_baseline(windows: DataFrame, value: str = "snr_db", k: float = 3.0, max_passes: int = 1000) -> DataFrame:
+def robust_baseline(windows: DataFrame, value: str = "snr_db", k: float = 3.0) -> DataFrame:
     """Per series: windows, kept_windows, baseline_mean, baseline_std (population) and the number
-    of passes, repeating ``keep |x - m| <= k*s`` until a pass removes nothing."""
+    of passes, repeating ``keep |x - m| <= k*s`` until a pass removes nothing.  Every other pass
+    removes at least one value, so this ends."""
     ensure_checkpoint_dir(windows.sparkSession)
     totals = windows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("windows"))
     cur = windows.where(F.col(value).isNotNull()).select(*SERIES, F.col(value).alias("x")).checkpoint()
     finished = []
-    for p in range(1, max_passes + 1):
+    for p in count(1):
         stats = cur.groupBy(*SERIES).agg(
             F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"), F.stddev_pop("x").alias("s")
         )
@@ -45,8 +47,6 @@ def robust_baseline(windows: DataFrame, value: str = "snr_db", k: float = 3.0, m
         if active.isEmpty():
             break
         cur = marked.where("keep").join(active, list(SERIES), "left_semi").select(*SERIES, "x").checkpoint()
-    else:
-        raise RuntimeError(f"sigma clipping did not settle within {max_passes} passes")
     done = reduce(DataFrame.unionByName, finished)
     return totals.join(done, list(SERIES), "left").select(
         *SERIES, "windows", "kept_windows", "baseline_mean", "baseline_std", F.col("iterations").cast("int")

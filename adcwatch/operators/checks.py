@@ -13,19 +13,11 @@ from adcwatch.schemas import METRIC_COLUMNS, WINDOW_KEY
 
 
 def row_count_check(df: DataFrame, table_name: str, min_rows: int = 1) -> DataFrame:
-    """One row (table_name, row_count, min_rows, passed).  Evaluating it raises an error naming
-    the table and both numbers when the table has fewer than ``min_rows`` rows."""
-    counted = df.agg(F.count(F.lit(1)).alias("row_count"))
-    passed = F.col("row_count") >= F.lit(min_rows)
-    message = F.concat(
-        F.lit(f"table {table_name} has "), F.col("row_count").cast("string"), F.lit(f" rows, fewer than the minimum {min_rows}")
-    )
-    return counted.select(
-        F.lit(table_name).alias("table_name"),
-        "row_count",
-        F.lit(min_rows).cast("long").alias("min_rows"),
-        F.when(passed, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")).alias("passed"),
-    )
+    """One row (table_name, row_count, min_rows, passed) for a table that holds enough rows.  A
+    smaller one raises at once, whatever the caller would read from the result."""
+    n = require_min_rows(df, table_name, min_rows)
+    schema = "table_name string, row_count long, min_rows long, passed boolean"
+    return df.sparkSession.createDataFrame([(table_name, n, min_rows, True)], schema)
 
 
 def require_min_rows(df: DataFrame, table_name: str, min_rows: int = 1) -> int:

@@ -104,7 +104,7 @@ def signal_quality_job(
 
 
 def table_row_check(spark: SparkSession, tables_dir: str, table: str = "adc_samples", min_rows: int = 1) -> DataFrame:
-    """Row count of a table against a minimum; evaluating the result fails below it."""
+    """Row count of a table against a minimum; raises below it."""
     path = table_path(tables_dir, table)
     df = read_table(spark, path, DECLARED[table]) if table in DECLARED else spark.read.parquet(path)
     return row_count_check(df, table, min_rows)

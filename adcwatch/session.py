@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "adcwatch", shuffle_partitions: int | None = None):
+def build_session(master: str | None = None, app_name: str = "adcwatch", shuffle_partitions: int | None = None, checkpoint_dir: str | None = None):
     """A session with the settings the jobs are tuned for: adaptive execution (partition
     coalescing and skew-join splitting), UTC session time and no web UI.
 
@@ -30,30 +28,23 @@ def build_session(master: str | None = None, app_name: str = "adcwatch", shuffle
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "10MB")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    b = b.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")  # files go once nothing refers to them
+    if checkpoint_dir:
+        b = b.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs put lineage cuts, staged tables and streaming checkpoints below it, so that they survive
-    the loss of an executor.  Only a local session without the setting gets a folder of its own
-    (as in tests); a cluster session without it is an error.
-    """
+    the loss of an executor.  Without it they fail: no other folder is known to be shared."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="adcwatch-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -65,9 +56,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder below the shared checkpoint folder for one run's tables."""
-    root = checkpoint_root(spark)
-    path = f"{root}/adcwatch/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, uniquely named path below the shared checkpoint folder for one run's tables."""
+    return f"{checkpoint_root(spark)}/adcwatch/{name}-{uuid.uuid4().hex[:12]}"

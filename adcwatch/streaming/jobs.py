@@ -47,7 +47,7 @@ def _on_time_valid(stream: DataFrame, lateness: str, lateness_seconds: float) ->
 
 
 def _late_rows(stream: DataFrame, lateness_seconds: float) -> DataFrame:
-    return stream.where(F.coalesce(is_late(lateness_seconds), F.lit(False)) & F.col("device_id").isNotNull())
+    return stream.where(F.coalesce(is_late(lateness_seconds), F.lit(False)) & F.coalesce("device_id", "channel_id").isNotNull())
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:

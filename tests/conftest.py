@@ -18,8 +18,8 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = build_session(master="local[*]", app_name="adcwatch-tests", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    s = build_session(master="local[*]", app_name="adcwatch-tests", shuffle_partitions=8, checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -212,3 +212,11 @@ def test_batch_run_on_empty_table_raises_before_writing(spark, tmp_path):
     assert not os.path.exists(target) or not os.listdir(target)
     with pytest.raises(RuntimeError, match="fewer than the minimum 1"):
         require_min_rows(spark.read.parquet(f"{empty}/adc_samples.parquet"), "adc_samples", 1)
+
+
+def test_row_check_fails_whatever_is_read(spark, sf001):
+    from adcwatch.plans.jobs import table_row_check
+
+    assert table_row_check(spark, sf001).first()["passed"]
+    with pytest.raises(RuntimeError, match="fewer than the minimum"):
+        table_row_check(spark, sf001, min_rows=10**9).count()
