@@ -89,5 +89,5 @@ def replace_range(spark: SparkSession, fresh: DataFrame, path: str, schema: T.St
     if emptied.isEmpty():
         overwrite_partitions(outcome, path, [DAY])
     else:
-        whole = stored.where(~((F.col(DAY) >= lo) & (F.col(DAY) <= hi))).unionByName(outcome)
+        whole = stored.where(~F.coalesce((F.col(DAY) >= lo) & (F.col(DAY) <= hi), F.lit(False))).unionByName(outcome)
         replace_table(whole.checkpoint(), path, partition_by=[DAY])

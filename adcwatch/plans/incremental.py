@@ -60,8 +60,12 @@ def _init(spark: SparkSession, state: IncrementalState) -> None:
 
 
 def incremental_run(spark: SparkSession, source: str, state: IncrementalState, up_to, detected_at=None) -> bool:
-    """Process rows with ``last mark < ingested_at <= up_to``.  Returns False when the mark was
-    already at or past ``up_to`` (nothing to do)."""
+    """Process rows with ``last mark <= ingested_at <= up_to``.  Returns False when the mark was
+    already at or past ``up_to`` (nothing to do).
+
+    Rows stamped exactly at the last mark are taken again, since some may have landed after that run;
+    rows without a stamp are taken in every run.  Windows are recomputed as a whole, so neither
+    counts a row twice."""
     ensure_checkpoint_dir(spark)
     _init(spark, state)
     mark, run = state.last_mark(spark)
@@ -69,8 +73,10 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
     if mark is not None and mark >= up_to:
         return False
     raw = read_raw_samples(spark, source)
-    received = raw.where(F.col("ingested_at") <= up_to_lit)
-    new = received if mark is None else received.where(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
+    unstamped = F.col("ingested_at").isNull()
+    has_landed = unstamped | (F.col("ingested_at") <= up_to_lit)
+    received = raw.where(has_landed)
+    new = received if mark is None else received.where(unstamped | (F.col("ingested_at") >= F.lit(mark).cast("timestamp_ntz")))
     touched = (
         valid_samples(new).select(window_start("event_time").alias("window_start"), "device_id", "channel_id").distinct().checkpoint()
     )
@@ -78,9 +84,7 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
     if bounds["lo"] is not None:
         # The touched windows' time span limits the re-read of received rows at the scan (and, on
         # a raw table laid out by event date, to the folders of those days).
-        span = read_raw_samples(spark, source, bounds["lo"], bounds["hi"] + dt.timedelta(seconds=1)).where(
-            F.col("ingested_at") <= up_to_lit
-        )
+        span = read_raw_samples(spark, source, bounds["lo"], bounds["hi"] + dt.timedelta(seconds=1)).where(has_landed)
         keyed = valid_samples(span).withColumn("_w", window_start("event_time"))
         t = broadcast_if_small(touched.withColumnRenamed("window_start", "_w"))
         recomputed = window_metrics(keyed.join(t, ["_w", "device_id", "channel_id"], "left_semi").drop("_w"), assume_valid=True)

@@ -52,6 +52,14 @@ def test_range_replacement_that_empties_a_day(spark, tmp_path):
     assert _state(spark, path) == [(D1, "a", 1), (D3, "z", 9), (D3 + dt.timedelta(hours=5), "b", 2)]
 
 
+def test_range_replacement_that_empties_a_day_keeps_windows_without_a_start(spark, tmp_path):
+    path = str(tmp_path / "m")
+    daytables.seed(_m(spark, [(None, "a", 5), (D1, "a", 1), (D2, "a", 1)]), path)
+    daytables.replace_range(spark, _m(spark, []), path, schemas.WINDOW_METRICS, "window_start", dt.datetime(2026, 3, 3), dt.datetime(2026, 3, 4))
+    kept = daytables.read(spark, path, schemas.WINDOW_METRICS).collect()
+    assert {(r.window_start, r.samples_count) for r in kept} == {(None, 5), (D1, 1)} and len(kept) == 2
+
+
 def test_unpartitioned_merge_operators(spark):
     from adcwatch.operators.merge import replace_range, upsert_by_key
 

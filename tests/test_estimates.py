@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from adcwatch.operators.learning import robust_scores
 from adcwatch.plans import learning, raw, registry, windows
 from adcwatch.plans.metrics import SIGNAL_WINDOW_METRICS_SQL, VALID_SAMPLES_SQL
 from tests.conftest import duck
@@ -134,3 +135,13 @@ def test_feature_labels_equal_flagship_labels(spark, odd):
              for r in window_features(raw.valid(spark, odd), with_mode=False).collect()}
     flagship = {(r.window_start, r.device_id, r.channel_id): r.quality_label for r in signal_window_metrics(spark, odd).collect()}
     assert feats == flagship
+
+
+def test_a_wild_window_in_a_flat_series_scores_highest(spark):
+    level = F.when(F.col("id") == 7, 3.0).otherwise(1.0)
+    flat = spark.range(20).select(
+        F.timestamp_seconds("id").alias("window_start"), F.lit("a").alias("device_id"), F.lit("ch_1").alias("channel_id"), F.lit("normal").alias("quality_label"),
+        *[level.alias(m) for m in ("mean_voltage", "rms_voltage", "noise_level", "snr_db", "peak_to_peak")],
+    )
+    scores = [r.anomaly_score for r in robust_scores(flat).orderBy("window_start").collect()]
+    assert scores[7] > 3 and all(x == 0 for i, x in enumerate(scores) if i != 7)

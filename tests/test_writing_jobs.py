@@ -220,3 +220,20 @@ def test_row_check_fails_whatever_is_read(spark, sf001):
     assert table_row_check(spark, sf001).first()["passed"]
     with pytest.raises(RuntimeError, match="fewer than the minimum"):
         table_row_check(spark, sf001, min_rows=10**9).count()
+
+
+def test_incremental_run_takes_rows_that_share_the_last_stamp_or_have_none(spark, tmp_path):
+    source, state = str(tmp_path / "raw"), IncrementalState(str(tmp_path / "state"))
+    noon = dt.datetime(2026, 3, 2, 12)
+
+    def land(device, stamp):
+        row = (noon, device, "ch_1", 0, 12, 3.3, 1000, 0.8, None, 1, stamp)
+        spark.createDataFrame([row], schemas.RAW_SAMPLES).write.mode("append").parquet(source)
+
+    land("a", noon)
+    assert incremental_run(spark, source, state, noon)
+    for device, stamp in (("a", noon), ("b", noon), ("c", None)):
+        land(device, stamp)
+    assert incremental_run(spark, source, state, noon + dt.timedelta(hours=1))
+    counts = sorted((r.device_id, r.samples_count) for r in state.metrics_table(spark).collect())
+    assert counts == [("a", 2), ("b", 1), ("c", 1)]
