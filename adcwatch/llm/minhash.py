@@ -79,6 +79,21 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(ends.select(*keys), keys, "left_semi")
 
 
+def _meeting_points(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members' rows with a ``token`` each: the shingles by which similar sets find each other.
+
+    With every set ordered from its rarest shingle to its most frequent one, the first shingle that two
+    similar sets share has all their other common ones behind it.  So only shingles with enough of
+    the set from there on (``rest``) count, and a set made up largely of its own shingles has none."""
+    tokens = members.join(sets, "id").select(*members.columns, F.explode("shingles").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
+    frequent = F.sort_array(F.collect_list(F.struct("held", "token")), asc=False)
+    ordered = tokens.join(shared, "token").groupBy(*members.columns).agg(frequent.alias("frequent"))
+    least = F.ceil(F.col("n") * SIMILARITY / 100).cast("int")
+    found = ordered.select(*members.columns, least.alias("least"), F.posexplode(F.slice("frequent", least, F.size("frequent"))).alias("at", "x"))
+    return found.select(*members.columns, (F.col("least") + F.col("at")).alias("rest"), "x.token")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -122,13 +137,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _linked(tried, sets).checkpoint()
     parts = connected_components(links)
 
-    # ... then, where a table still holds several groups, all pairs between different groups.
+    # ... then, where a table still holds several groups, members of different groups.
     placed = tables.join(parts, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("part"))
     sizes = placed.groupBy("key", "part").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("key").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    placed = placed.join(largest, "key").checkpoint()
-    outside = placed.where("part <> main").select("key", F.col("id").alias("other"), F.col("n").alias("m"), F.col("part").alias("other_part"))
-    cross = outside.join(placed, "key").where("part <> other_part").where(alike)
+    apart = placed.join(largest, "key").groupBy("id", "n", "part").agg(F.bool_or(F.col("part") != F.col("main")).alias("outside")).checkpoint()
+    met = _meeting_points(apart, sets).checkpoint()
+    others = met.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("part").alias("other_part"), F.col("rest").alias("other_rest"))
+    enough = F.least("rest", "other_rest") * (100 + SIMILARITY) >= (F.col("n") + F.col("m")) * SIMILARITY
+    cross = met.where("outside").join(others, "token").where("part <> other_part").where(enough)
     untried = cross.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     parts = connected_components(links.union(_linked(untried, sets)))
 
