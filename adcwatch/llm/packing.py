@@ -11,12 +11,14 @@ from __future__ import annotations
 import random
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcwatch.llm.bpe import load_encoder
+from adcwatch.llm.bpe import PIECES, BytePairVocabulary, load_encoder
 
 CAPACITY = 2048
 BLOCK_PIECES = 4000
@@ -28,6 +30,25 @@ CROSSOVERS = 8
 Bins = list[list[int]]
 
 
+@lru_cache(maxsize=2)
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """A compiled encoder for a byte-level BPE tokenizer file, shared by all tasks of a Python worker.
+
+    It merges in the order of the ids, so the file must number its tokens in the order of its merges."""
+    vocabulary = BytePairVocabulary(path)
+    if vocabulary.merged != sorted(vocabulary.merged):
+        raise RuntimeError(f"{path} does not number its tokens in the order of its merges")
+    return tiktoken.Encoding(path, pat_str=PIECES.pattern, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special)
+
+
+def token_bytes(text: str | None, tokenizer: str) -> bytes:
+    """A text's ids as little-endian 32-bit integers."""
+    try:
+        return load_encoding(tokenizer).encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+    except ValueError:  # a run of blanks too long for the compiled pattern; the other encoder has no such bound
+        return load_encoder(tokenizer)[1].encode(text)
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise every document, append ``end_id`` and cut only what exceeds ``capacity``.
 
@@ -36,12 +57,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     null or empty text is a single ``end_id``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        _, encoder = load_encoder(tokenizer)
         last = end_id.to_bytes(4, "little")
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"]):
-                ids = encoder.encode(text) + last
+                ids = token_bytes(text, tokenizer) + last
                 n = len(ids) // 4
                 ends = range((n - 1) % capacity + 1, n + 1, capacity)
                 for piece, end in enumerate(ends):

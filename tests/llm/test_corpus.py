@@ -58,8 +58,22 @@ def test_quality_measures(docs):
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
-def test_near_duplicates_equal_brute_force(docs):
-    sets = {i: set(minhash.shingle_set((t or "").encode()).tolist()) for i, t in enumerate(made_up_texts())}
+def copies_around_the_threshold() -> list[str]:
+    """Invented copies of one text with so many changed words that only some are similar enough."""
+    chance = random.Random(5)
+    texts = []
+    for i in range(60):
+        words = [f"w{k}" for k in range(150)]
+        for k in chance.sample(range(150), i % 10):
+            words[k] = f"changed{i}"
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("texts", [made_up_texts(), copies_around_the_threshold()], ids=["mixed", "one group"])
+def test_near_duplicates_equal_brute_force(spark, texts):
+    docs = spark.createDataFrame([(i, t, None, None, "clash", i) for i, t in enumerate(texts)], DOCS)
+    sets = {i: set(minhash.shingle_set((t or "").encode()).tolist()) for i, t in enumerate(texts)}
     least = {i: i for i in sets}
     for _ in sets:
         for a in sets:
@@ -71,6 +85,12 @@ def test_near_duplicates_equal_brute_force(docs):
     assert len(found) == len(sets)
 
 
+def test_packing_takes_the_same_ids_as_the_encoder():
+    encoder = bpe.load_encoder(TOKENIZER)[1]
+    for text in [*made_up_texts(), " " * 1_000_000 + "x"]:  # the last is too long for the compiled pattern
+        assert packing.token_bytes(text, TOKENIZER) == encoder.encode(text)
+
+
 def test_packing_is_complete_gapless_and_tight(docs):
     rows = packing.pack_pieces(packing.cut_documents(docs, TOKENIZER)).collect()
     held, pieces = defaultdict(list), defaultdict(list)
