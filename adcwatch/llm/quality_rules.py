@@ -1,10 +1,14 @@
 """Document quality rules: repetition and length measures, and a comparison of trusted text with
 the raw corpus that works in any language.
 
-Words and word pairs are hashed into a fixed number of buckets.  The bucket counts of the trusted
-documents and of the whole corpus give two multinomials; a document's score is the mean, over its
-words and pairs, of the log-likelihood ratio between them.  Text full of symbols, capitals or
-table marks that trusted text lacks scores far below zero.
+Words and word pairs are hashed into a fixed number of buckets.  In each language, the bucket counts
+of the trusted documents and of all documents give two multinomials; a document's score is the mean,
+over its words and pairs, of the log-likelihood ratio between them.  Text full of symbols, capitals or
+table marks that trusted text lacks scores lower than nearly every trusted document.
+
+Trusted documents fall into two halves by their text, and every document is scored by the half it
+does not belong to.  So trusted documents score like any others of their kind, and quantiles of their
+scores are a fair bound for the rest.
 
 Everything is SQL functions, and each document is judged within its own row.
 """
@@ -17,8 +21,12 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEATED = 50  # per cent of a document's words that lie in repeated windows
-PRIOR = 5.0
-MIN_SCORE = -0.09
+#: Share of the total count that is spread evenly over all buckets, on both sides of a ratio.
+PRIOR = 0.1
+#: Quantile of the trusted documents' scores that a document must reach.
+MIN_QUANTILE = 0.005
+#: With fewer scored trusted documents, a language has no bound.
+MIN_TRUSTED = 20
 
 WORDS = r"array_remove(split(coalesce(text, ''), '[ \\t-\\r]+'), '')"
 WORD_CHARS = r"length(regexp_replace(coalesce(text, ''), '[ \\t-\\r]+', ''))"
@@ -36,40 +44,57 @@ FEATURES = f"""concat(
     transform(slice(words, 2, size(words)), (w, i) -> int(pmod(xxhash64(words[i], w), {BUCKETS}))))"""
 
 
+HALF = "int(pmod(xxhash64(coalesce(text, '')), 2))"
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with an array: for each bucket, the log-likelihood ratio of trusted to raw text.
+    """One row: ``langs``, the languages with trusted text, and ``ratios``, the log-likelihood ratios of
+    trusted to all text for each language, half and bucket, in this order.
 
-    ``docs`` has id and text, ``trusted`` the ids of trusted documents.  Counts cover every
-    document.  A bucket's ratio compares its trusted count with the count expected from its share of
-    the raw corpus, ``PRIOR`` added to both, so rare words say little.  The array has a fixed size, whatever the corpus."""
+    ``docs`` has id, lang and text, ``trusted`` the ids of trusted documents.  Counts cover every
+    document.  The ratios for one half count the trusted documents of the other; they are null if it
+    has none.  The size depends on the number of languages only."""
     marked = docs.join(trusted.select("id").distinct().withColumn("trusted", F.lit(1)), "id", "left")
-    features = marked.selectExpr("trusted", f"{WORDS} AS words").selectExpr("trusted", f"explode({FEATURES}) AS bucket")
-    counts = features.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    counts = every.join(counts, "bucket", "left").na.fill(0)
-    sums = counts.agg(F.sum("target").alias("targets"), F.sum("raw").alias("raws"), F.sort_array(F.collect_list(F.struct("bucket", "target", "raw"))).alias("buckets"))
-    expected = "b.raw * targets / greatest(raws, 1)"
-    return sums.selectExpr(f"transform(buckets, b -> ln((b.target + {PRIOR}) / ({expected} + {PRIOR}))) AS ratios")
+    features = marked.selectExpr("lang", f"IF(trusted = 1, {HALF}, NULL) AS half", f"{WORDS} AS words").selectExpr("lang", "half", f"explode({FEATURES}) AS bucket")
+    counts = features.groupBy("lang", "bucket").agg(F.count("*").alias("raw"), F.count_if(F.col("half") == 1).alias("other0"), F.count_if(F.col("half") == 0).alias("other1")).checkpoint()
+    langs = counts.groupBy("lang").agg(*[F.sum(c).alias(f"{c}_sum") for c in ("raw", "other0", "other1")]).where("other0_sum + other1_sum > 0")
+    every = F.broadcast(langs).crossJoin(docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")))
+    smoothed = f"(coalesce({{0}}, 0) / {{0}}_sum + {PRIOR / BUCKETS}D)"
+    ratio = [f"float(IF({c}_sum = 0, NULL, ln({smoothed.format(c)} / {smoothed.format('raw')}))) AS {c}" for c in ("other0", "other1")]
+    rows = every.join(counts, ["lang", "bucket"], "left").selectExpr("lang", "bucket", *ratio)
+    by_lang = rows.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("bucket", "other0", "other1"))).alias("b"))
+    tables = by_lang.agg(F.sort_array(F.collect_list(F.struct("lang", F.expr("concat(b.other0, b.other1)").alias("ratios")))).alias("t"))
+    return tables.selectExpr("t.lang AS langs", "flatten(t.ratios) AS ratios")
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_rows: bool = False) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", with_rows: bool = False
+) -> DataFrame:
     """Measures and verdict per document; ``with_rows`` adds the whole input row as a struct ``row``.
 
     Columns: the id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, score,
     base_failed and kept.  A document fails the base rules with fewer than 50 words or with more than
-    half of them in three-word windows that occur twice; it is kept if it passes and its score is
-    at least ``MIN_SCORE``.  ``trusted`` holds ids of trusted documents in a column of the same name.
+    half of them in three-word windows that occur twice; it is kept if it passes and its score is not
+    below the ``MIN_QUANTILE`` of the trusted documents that pass in its language.  ``trusted`` holds ids of
+    trusted documents in a column of the same name.
 
-    A null or empty text has no words, scores 0 and fails.  Repeated rows are judged one by one.
-    With no trusted documents all ratios are near 0 and only the base rules decide."""
+    A null or empty text has no words, scores 0 and fails.  A null language is a language of its own.
+    Repeated rows are judged one by one.  Where a language has no trusted text to compare with, the
+    score is 0 and only the base rules decide; they also decide alone where fewer than ``MIN_TRUSTED``
+    trusted documents have a score."""
     row = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if with_rows else []
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *row)
-    ratios = log_ratios(texts.select("id", "text"), trusted.select(F.col(id_col).alias("id"))).scalar()
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang")
+    texts = docs.select(F.col(id_col).alias("id"), lang, F.col(text_col).cast("string").alias("text"), *row)
+    ids = trusted.select(F.col(id_col).alias("id")).distinct()
+    tables = log_ratios(texts.select("id", "lang", "text"), ids).checkpoint()
+    first = F.expr(f"(array_position(langs, lang) - 1) * {2 * BUCKETS} + {HALF} * {BUCKETS}")
     measured = (
-        texts.selectExpr(*[c for c in texts.columns if c != "text"], f"{WORDS} AS words", f"bigint({WORD_CHARS}) AS word_chars", f"bigint({SYMBOLS}) AS n_symbols", f"{LINES} AS lines")
+        texts.withColumn("langs", tables.select("langs").scalar())
+        .withColumn("first", first.cast("int"))
+        .selectExpr(*[c for c in texts.columns if c != "text"], "first", f"{WORDS} AS words", f"bigint({WORD_CHARS}) AS word_chars", f"bigint({SYMBOLS}) AS n_symbols", f"{LINES} AS lines")
         .selectExpr("*", f"{WINDOWS} AS windows", f"{FEATURES} AS features")
         .selectExpr("*", f"{SORTED} AS sorted")
-        .withColumn("ratios", ratios)
+        .withColumn("ratios", tables.select("ratios").scalar())
         .selectExpr(
             *[c for c in texts.columns if c != "text"],
             "bigint(size(words)) AS n_words",
@@ -77,12 +102,17 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
             "n_symbols",
             "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
             f"bigint({REPEAT_WORDS}) AS n_repeat_words",
-            "aggregate(features, 0D, (total, b) -> total + ratios[b]) / greatest(size(features), 1) AS score",
+            "IF(first < 0, NULL, aggregate(features, 0D, (total, b) -> total + ratios[first + b]) / greatest(size(features), 1)) AS score",
         )
     )
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED)
+    measured = measured.withColumn("base_failed", failed)
+    slim = measured.drop("row").checkpoint()
+    passed = slim.where("NOT base_failed AND score IS NOT NULL").join(ids, "id", "left_semi")
+    bounds = passed.groupBy("lang").agg(F.percentile_approx("score", MIN_QUANTILE, 10_000).alias("bound"), F.count("*").alias("n")).where(F.col("n") >= MIN_TRUSTED)
+    rows = (measured if with_rows else slim).join(F.broadcast(bounds.select("lang", "bound")), "lang", "left")
     # The always true term stops the optimizer from copying the measures into a caller's filter on `kept`,
     # where every word would compute them anew.
     once = F.monotonically_increasing_id() >= 0
-    judged = measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE) & once)
-    return judged.withColumnRenamed("id", id_col)
+    judged = rows.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= F.col("bound"), F.lit(True)) & once)
+    return judged.withColumn("score", F.coalesce("score", F.lit(0.0))).drop("lang", "bound").withColumnRenamed("id", id_col)

@@ -58,6 +58,19 @@ def test_quality_measures(docs):
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_quality_is_judged_within_each_language(spark):
+    # Made-up documents: a second language that is rarely trusted, a third that never is, and symbol junk.
+    chance = random.Random(4)
+    words = {lang: [lang + "".join(chance.choices("abcde", k=4)) for _ in range(150)] for lang in ("xx", "yy", "zz")}
+    clean = [(lang, " ".join(chance.choices(words[lang], k=120))) for lang, n in (("xx", 300), ("yy", 300), ("zz", 100)) for _ in range(n)]
+    junk = [(lang, " ".join(w + "###" for w in chance.choices(words[lang], k=120))) for lang in ("xx", "yy") for _ in range(10)]
+    table = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate([*clean, *junk])], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(table, table.where("doc_id < 250 OR doc_id BETWEEN 300 AND 339")).collect()}
+    for first, last in ((0, 300), (300, 600), (600, 700)):
+        assert sum(kept[i] for i in range(first, last)) >= 0.9 * (last - first)
+    assert not any(kept[i] for i in range(700, 720))
+
+
 def copies_around_the_threshold() -> list[str]:
     """Invented copies of one text with so many changed words that only some are similar enough."""
     chance = random.Random(5)
