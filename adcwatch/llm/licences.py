@@ -1,7 +1,8 @@
 """Find licence notices in documents.
 
-A logistic regression over sparse word unigrams and bigrams sorts every paragraph into a licence
-family or "unknown".  It is trained on variants of known notices and, for the unknown class, on
+A logistic regression over sparse word unigrams and bigrams sorts every paragraph, and the text around
+every line break within a block, into a licence family or "unknown".  So notices are found on a single
+line as well as wrapped over several, as in the comments of source files.  It is trained on variants of known notices and, for the unknown class, on
 a bounded sample of paragraphs from the corpus; its temperature is calibrated on held-out paragraphs.
 A predicted family counts only if the paragraph also holds most of one of the family's templates.
 """
@@ -32,6 +33,8 @@ SAMPLE_DOCUMENTS = 200
 SAMPLE_PARAGRAPHS = 2000
 MIN_PROBABILITY = 0.5
 MIN_COVER = 0.8
+#: Words that start a comment; the other comment marks have no letters and never count as words.
+COMMENT_WORD = re.compile(r"^\s*(?:dnl|rem)\s", re.IGNORECASE)
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
@@ -73,15 +76,15 @@ class LicenceModel:
         loss = lambda t: -np.log(self._softmax(scores / t)[np.arange(held.sum()), y[held]] + 1e-12).mean()
         self.weights /= min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0), key=loss)
         self.starts = {f for f in self.columns if " " not in f}
+        self.reach = max(len(WORD.findall(t.lower())) for ts in TEMPLATES.values() for t in ts)
 
     @staticmethod
     def _softmax(scores: np.ndarray) -> np.ndarray:
         e = np.exp(scores - scores.max(axis=-1, keepdims=True))
         return e / e.sum(axis=-1, keepdims=True)
 
-    def classify(self, paragraph: str) -> tuple[str, float]:
-        """Family and probability of a paragraph; "unknown" unless a template confirms the family."""
-        words = WORD.findall(paragraph.lower())
+    def classify(self, words: list[str]) -> tuple[str, float]:
+        """Family and probability of a passage; "unknown" unless a template confirms the family."""
         if len(self.starts.intersection(words)) < 2:
             return "unknown", 1.0  # no template has so few words
         found = {f for f in (*words, *map(" ".join, zip(words, words[1:]))) if f in self.columns}
@@ -90,11 +93,41 @@ class LicenceModel:
         confirmed = any(family == FAMILIES[best] and len(t & found) >= MIN_COVER * len(t) for family, t in self.templates)
         return (FAMILIES[best], float(p[best])) if confirmed and p[best] >= MIN_PROBABILITY else ("unknown", 1.0 - float(p[1:].max()))
 
+    def notices(self, text: str) -> tuple[int, list[tuple[int, str, float]]]:
+        """The number of non-blank lines, and for each notice the line it starts on, its family and probability."""
+        found, block, number = [], [], 0
+        for line in [*text.split("\n"), ""]:
+            words = WORD.findall(COMMENT_WORD.sub("", line).lower())
+            if words:
+                block.append((number, words))
+            elif block:
+                found += self._in_block(block)
+                block = []
+            number += bool(line.strip())
+        return number, found
+
+    def _in_block(self, block: list[tuple[int, list[str]]]) -> list[tuple[int, str, float]]:
+        found = [(i, *self.classify(words)) for i, words in block]
+        found = [x for x in found if x[1] != "unknown"]
+        taken = {(i, family) for i, family, _ in found}
+        for k in reversed(range(len(block) - 1)):  # backwards, so that a notice starts on its own first line
+            after, end = [], k + 1
+            while end < len(block) and len(after) < self.reach:
+                after += block[end][1][: self.reach - len(after)]
+                end += 1
+            family, p = self.classify(block[k][1][-self.reach :] + after)
+            lines = {(i, family) for i, _ in block[k:end]}
+            if family != "unknown" and not lines & taken:
+                found.append((block[k][0], family, p))
+                taken |= lines
+        return sorted(found)
+
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_paragraphs, licences) for every row; ``licences`` lists each notice found as (paragraph, family, probability).
 
-    Paragraphs are the non-blank lines, numbered from 0.  Null and empty texts have none.  The unknown
+    Paragraphs are the non-blank lines, numbered from 0; a notice that is wrapped over several counts for the
+    first.  Lines without words end a block, and no notice reaches beyond its block.  Null and empty texts have none.  The unknown
     class is trained on up to ``SAMPLE_PARAGRAPHS`` paragraphs of ``SAMPLE_DOCUMENTS`` documents that
     do not mention licences; every paragraph of every document is classified."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -106,10 +139,9 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in batches:
             counts, notices = [], []
             for text in batch["text"]:
-                paragraphs = [p for p in text.split("\n") if p.strip()]
-                found = [(i, *model.classify(p)) for i, p in enumerate(paragraphs)]
-                counts.append(len(paragraphs))
-                notices.append([{"paragraph": i, "family": f, "probability": p} for i, f, p in found if f != "unknown"])
+                count, found = model.notices(text)
+                counts.append(count)
+                notices.append([{"paragraph": i, "family": f, "probability": p} for i, f, p in found])
             yield pd.DataFrame({"id": batch["id"], "n_paragraphs": counts, "licences": notices})
 
     kind = rows.schema["id"].dataType.simpleString()

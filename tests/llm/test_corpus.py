@@ -183,6 +183,24 @@ def test_licences(spark):
     assert [(r.n_paragraphs, [(x.paragraph, x.family) for x in r.licences]) for r in sorted(found)] == [(2, [(1, "MIT")]), (1, [(0, "CC-BY-NC-4.0")]), (1, []), (0, [])]
 
 
+def test_wrapped_licences(spark):
+    bsd = """# Copyright the authors.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    gpl = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    apart = "Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted"
+    texts = [bsd, gpl, f"{bsd}\n\n{gpl}\nReleased under the MIT License.", apart]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    expected = [[(2, "BSD")], [(0, "GPL-3.0")], [(2, "BSD"), (5, "GPL-3.0"), (10, "MIT")], []]
+    assert [[(x.paragraph, x.family) for x in r.licences] for r in sorted(found)] == expected
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     ids = none.select("doc_id")
