@@ -3,9 +3,10 @@
 A turn becomes ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break.  Control
 strings inside roles and texts are escaped by one backslash after their ``<``, which reading removes.
 
-Prefix sums of turn sizes (words plus template marks) deal the turns into windows at turn boundaries.
-Each later window repeats the system turn and a limited history; only assistant texts that appear for
-the first time are under the loss mask.
+Prefix sums of turn sizes deal the turns into windows at turn boundaries.  A size is an estimate of
+tokens: a token for every two UTF-8 bytes, which also holds for text without spaces, plus the marks.
+Each later window repeats the system turn and a limited history as far as its budget allows; only
+assistant texts that appear for the first time are under the loss mask.
 """
 
 from __future__ import annotations
@@ -24,32 +25,44 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def format_conversations(turns: DataFrame, stride: int = 512, history: int = 128) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 128) -> DataFrame:
     """One row per window: conv_id, window, text, repeated (leading turns seen before) and
     loss, an array of (start, length) in code points of ``text``.
 
-    A window takes the turns that start within one ``stride`` of the prefix sum and repeats up to
-    ``history`` (at most a stride) of what precedes them.
+    No window exceeds ``budget`` estimated tokens, repeated turns included, unless it holds nothing but a
+    single turn that is larger by itself.  A window repeats the system turn and up to ``history`` of
+    what precedes it; a system turn of more than a quarter of the budget only where it fits.
+
+    The budget less what is repeated makes two strides.  Turns that start within the same stride of the
+    prefix sum share a window, and a turn longer than a stride has its own.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored.  Rows are ordered by turn,
-    then role and text; nulls count as empty and repeated rows stay.  A turn longer than a window is
-    kept whole.  The first turn of a conversation is retained if its role is system."""
+    then role and text; nulls count as empty and repeated rows stay.  The first turn of a conversation is retained if its role is system."""
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    size = F.size(F.split(F.col("text"), r"\s+")) + MARKS
+    size = F.ceil((F.octet_length(escape(F.col("role"))) + F.octet_length(escape(F.col("text")))) / 2) + MARKS
     rows = rows.select("*", F.row_number().over(order).alias("place"), size.alias("size"))
     before = Window.partitionBy("conv_id").orderBy("place")
-    rows = rows.withColumn("start", F.sum("size").over(before) - F.col("size"))
-    rows = rows.withColumn("window", F.floor(F.col("start") / stride))
-
-    # The next window in the conversation and where it starts tell which turns it repeats.
-    windows = rows.groupBy("conv_id", "window").agg(F.min("start").alias("start"))
-    following = Window.partitionBy("conv_id").orderBy("window")
-    windows = windows.select("conv_id", "window", F.lead("window").over(following).alias("next"), F.lead("start").over(following).alias("next_start"))
-    rows = rows.join(windows, ["conv_id", "window"])
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    recent = rows.where(F.col("next").isNotNull() & (F.col("next_start") - F.col("start") <= history) & ~is_system)
-    system = rows.where(is_system).select("conv_id", "place", "role", "text").join(windows.where("window > 0").select("conv_id", "window"), "conv_id")
+    system_size = F.first(F.when(is_system, F.col("size")).otherwise(0)).over(before)
+    rows = rows.withColumn("start", F.sum("size").over(before) - F.col("size")).withColumn("system_size", system_size)
+    stride = (budget - history - F.when(F.col("system_size") * 4 <= budget, F.col("system_size")).otherwise(0)) / 2
+    rows = rows.withColumn("cell", F.floor(F.col("start") / stride)).withColumn("long", F.col("size") > stride)
+    same = (F.lag("cell").over(before) == F.col("cell")) & ~F.lag("long").over(before) & ~F.col("long")
+    rows = rows.withColumn("opens", F.when(F.col("place") == 1, 0).when(same, 0).otherwise(1))
+    rows = rows.withColumn("window", F.sum("opens").over(before)).drop("cell", "long", "opens")
+
+    # The next window in the conversation, where it starts and the room it has tell which turns it repeats.
+    windows = rows.groupBy("conv_id", "window").agg(F.min("start").alias("start"), (budget - F.sum("size")).alias("room"), F.first("system_size").alias("system_size"))
+    with_system = F.col("system_size") <= F.col("room")
+    left = F.when(with_system, F.col("room") - F.col("system_size")).otherwise(F.col("room"))
+    windows = windows.select("conv_id", "window", "start", with_system.alias("with_system"), F.least(left, F.lit(history)).alias("left"))
+    following = Window.partitionBy("conv_id").orderBy("window")
+    following_values = [F.lead(c).over(following).alias(f"next{n}") for c, n in (("window", ""), ("start", "_start"), ("left", "_left"))]
+    windows = windows.select("conv_id", "window", "with_system", *following_values)
+    rows = rows.join(windows.drop("with_system"), ["conv_id", "window"])
+    recent = rows.where(F.col("next").isNotNull() & (F.col("next_start") - F.col("start") <= F.col("next_left")) & ~is_system)
+    system = rows.where(is_system).select("conv_id", "place", "role", "text").join(windows.where("window > 0 AND with_system").select("conv_id", "window"), "conv_id")
     columns = ["conv_id", "window", "place", "role", "text"]
     repeated = recent.select("conv_id", F.col("next").alias("window"), "place", "role", "text").union(system.select(columns))
     every = rows.select(columns).withColumn("fresh", F.lit(True)).union(repeated.withColumn("fresh", F.lit(False)))

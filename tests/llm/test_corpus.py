@@ -156,6 +156,21 @@ def test_conversations_read_back_from_windows(spark):
         assert r.loss_sha256 == hashlib.sha256(masked.encode()).hexdigest()
 
 
+def test_windows_keep_their_budget(spark):
+    # Made-up turns without spaces, of very different sizes; one is larger than a window.
+    chance = random.Random(6)
+    rows = [(c, t, ("system", "user", "assistant")[min(t, 1 + t % 2)], chance.choice("x語") * chance.choice((5, 90, 400))) for c in range(8) for t in range(40)]
+    rows.append((0, 40, "user", "y" * 5000))
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+
+    def tokens(text: str) -> float:
+        return sum(len(turn.replace("<|im_start|>", "").encode()) / 2 + 5 for turn in text.split("<|im_end|>\n") if turn)
+
+    over = [w for w in windows if tokens(w.text) > 1024]
+    assert [(w.conv_id, w.text.count("<|im_end|>")) for w in over] == [(0, 1)]
+    assert sum(w.repeated > 0 for w in windows) > len(windows) / 2
+
+
 def test_url_verdicts(spark):
     cases = {
         None: ("", "", None, "allow"),
