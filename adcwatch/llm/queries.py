@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcwatch.llm import bpe, embeddings, licences, minhash, packing, perplexity, quality_rules, sharding, urls
+from adcwatch.llm import bpe, codes, embeddings, licences, minhash, packing, perplexity, pivots, quality_rules, sharding, urls
 
 
 def tokenizer_file() -> str:
@@ -59,6 +59,16 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embeddings.similar_vectors(_table(spark, tables_dir, "embeddings"))
 
 
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as eight codebook entries, with what the compression loses."""
+    return codes.code_digests(_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth id, to judge an index before it serves searches."""
+    return pivots.nearest_neighbours(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page's address is allowed, and by which rule."""
     return urls.judge_urls(_table(spark, tables_dir, "pages"))
