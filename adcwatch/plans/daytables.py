@@ -1,9 +1,8 @@
 """Result tables partitioned by window day, merged by rewriting only the days they touch.
 
-A merge reads the stored rows of the affected days (the semi-join on the partition column lets
-Spark prune the other days), applies the change, checkpoints the outcome - which also detaches
-the write from the files it replaces - and rewrites just those day partitions.  The cost of a
-merge therefore follows the size of the change, not of the table.
+A merge reads the stored rows of the affected days, applies the change and writes those days anew in
+a new version of the table (``adcwatch.sources.versions``).  All other days keep their files, so the cost
+follows the size of the change, and a merge stopped at any point leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adcwatch import schemas
-from adcwatch.operators.joins import broadcast_if_small
 from adcwatch.session import ensure_checkpoint_dir
-from adcwatch.sources.writers import overwrite_partitions, replace_table
+from adcwatch.sources.versions import VersionedTable, path_exists
 
 DAY = "day"
 
@@ -29,40 +27,39 @@ METRICS_BY_DAY = by_day(schemas.WINDOW_METRICS)
 
 def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """An empty day-partitioned table at ``path`` unless one exists."""
-    spark.createDataFrame([], by_day(schema)).write.mode("ignore").partitionBy(DAY).parquet(path)
+    if not path_exists(spark, path):
+        VersionedTable(spark, path).replace(spark.createDataFrame([], by_day(schema)), DAY)
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(by_day(schema)).parquet(path)
+    return VersionedTable(spark, path).read(by_day(schema))
 
 
 def seed(df: DataFrame, path: str, day_of: str = "window_start") -> None:
-    """Write ``df`` as a day-partitioned table at ``path`` (staged, then swapped in)."""
-    replace_table(df.withColumn(DAY, F.to_date(day_of)), path, partition_by=[DAY])
+    """Make ``df`` the whole day-partitioned table at ``path``."""
+    VersionedTable(df.sparkSession, path).replace(df.withColumn(DAY, F.to_date(day_of)), DAY)
+
+
+def on_days(rows: DataFrame, days: list, column: str = DAY) -> DataFrame:
+    """Rows of these days, which may include null; as a partition filter it spares all other days."""
+    known = [d for d in days if d is not None]
+    held = F.col(column).isin(known) if known else F.lit(False)
+    return rows.where(F.coalesce(held, F.lit(False)) | F.col(column).isNull() if None in days else held)
 
 
 def merge(spark: SparkSession, fresh: DataFrame, path: str, schema: T.StructType, drop_keys: DataFrame | None = None,
-          key=schemas.WINDOW_KEY, day_of: str = "window_start") -> None:
-    """Drop the stored rows whose ``key`` is in ``drop_keys`` (default: the fresh rows' keys),
-    keep all others and add the fresh rows.  Only the days of the dropped keys and fresh rows
-    are rewritten; if one of them would be left without rows, the table is replaced as a whole
-    instead, since a partition overwrite cannot remove a day.  ``day_of`` must be a key column."""
+          key=schemas.WINDOW_KEY, day_of: str = "window_start", note: str = "") -> int:
+    """Drop the stored rows whose ``key`` is in ``drop_keys`` (default: the fresh rows' keys), keep all others
+    and add the fresh rows; returns the table's new version.  Only the days of the dropped keys and the fresh rows are rewritten.
+    ``day_of`` must be a key column."""
     ensure_checkpoint_dir(spark)
     key = list(key)
     fresh = fresh.withColumn(DAY, F.to_date(day_of)).checkpoint()
-    drop = (fresh.select(*key) if drop_keys is None else drop_keys.select(*key)).distinct().withColumn(DAY, F.to_date(day_of))
-    drop = drop.checkpoint()
-    days = drop.select(DAY).unionByName(fresh.select(DAY)).distinct()
-    stored = read(spark, path, schema)
-    affected = stored.join(broadcast_if_small(days), DAY, "left_semi")
-    kept = affected.join(drop, [*key, DAY], "left_anti")
-    outcome = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
-    emptied = affected.select(DAY).distinct().join(outcome.select(DAY).distinct(), DAY, "left_anti")
-    if emptied.isEmpty():
-        overwrite_partitions(outcome, path, [DAY])
-    else:
-        untouched = stored.join(days, DAY, "left_anti")
-        replace_table(untouched.unionByName(outcome).checkpoint(), path, partition_by=[DAY])
+    drop = fresh.select(*key, DAY) if drop_keys is None else drop_keys.select(*key).withColumn(DAY, F.to_date(day_of))
+    drop = drop.distinct().checkpoint()
+    days = [row[DAY] for row in drop.select(DAY).union(fresh.select(DAY)).distinct().collect()]  # one row a day
+    kept = on_days(read(spark, path, schema), days).join(drop, [*key, DAY], "left_anti")
+    return VersionedTable(spark, path).replace_partitions(kept.unionByName(fresh.select(*kept.columns)), DAY, days, note)
 
 
 def upsert(spark: SparkSession, fresh: DataFrame, path: str, schema: T.StructType, key=schemas.WINDOW_KEY,
@@ -74,20 +71,13 @@ def upsert(spark: SparkSession, fresh: DataFrame, path: str, schema: T.StructTyp
 
 def replace_range(spark: SparkSession, fresh: DataFrame, path: str, schema: T.StructType, column: str, start, end,
                   day_of: str = "window_start") -> None:
-    """Replace the stored rows with ``start <= column < end`` by ``fresh``.  Only the days that
-    overlap the range are rewritten; if one of them would be left without rows, the table is
-    replaced as a whole instead, since a partition overwrite cannot remove a day."""
-    ensure_checkpoint_dir(spark)
+    """Replace the stored rows with ``start <= column < end`` by ``fresh``, whose rows lie in that range.
+    ``column`` must be the one the days come from.  Only the days that overlap the range are rewritten."""
     t = schema[column].dataType
     inside = (F.col(column) >= F.lit(start).cast(t)) & (F.col(column) < F.lit(end).cast(t))
-    lo, hi = F.to_date(F.lit(start).cast(t)), F.to_date(F.lit(end).cast(t))
+    ensure_checkpoint_dir(spark)
     stored = read(spark, path, schema)
-    affected = stored.where((F.col(DAY) >= lo) & (F.col(DAY) <= hi))
-    fresh = fresh.withColumn(DAY, F.to_date(day_of))
-    outcome = affected.where(~F.coalesce(inside, F.lit(False))).unionByName(fresh.select(*affected.columns)).checkpoint()
-    emptied = affected.where(inside).select(DAY).distinct().join(outcome.select(DAY).distinct(), DAY, "left_anti")
-    if emptied.isEmpty():
-        overwrite_partitions(outcome, path, [DAY])
-    else:
-        whole = stored.where(~F.coalesce((F.col(DAY) >= lo) & (F.col(DAY) <= hi), F.lit(False))).unionByName(outcome)
-        replace_table(whole.checkpoint(), path, partition_by=[DAY])
+    fresh = fresh.withColumn(DAY, F.to_date(day_of)).checkpoint()
+    days = [row[DAY] for row in stored.where(inside).select(DAY).union(fresh.select(DAY)).distinct().collect()]
+    kept = on_days(stored, days).where(~F.coalesce(inside, F.lit(False)))
+    VersionedTable(spark, path).replace_partitions(kept.unionByName(fresh.select(*kept.columns)), DAY, days)

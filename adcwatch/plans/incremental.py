@@ -26,7 +26,8 @@ from adcwatch.operators.metrics import valid_samples, window_metrics, window_sta
 from adcwatch.plans import daytables
 from adcwatch.session import ensure_checkpoint_dir, new_work_dir
 from adcwatch.sources.readers import read_raw_samples, table_path
-from adcwatch.sources.writers import path_exists
+from adcwatch.sources.versions import load, path_exists
+from adcwatch.sources.writers import append_table
 
 MARK = T.StructType([T.StructField("processed_up_to", T.TimestampNTZType()), T.StructField("run", T.LongType())])
 ANOMALIES_WITH_WINDOW = T.StructType(schemas.ANOMALIES.fields + [T.StructField("window_start", T.TimestampNTZType())])
@@ -44,7 +45,7 @@ class IncrementalState:
     def last_mark(self, spark: SparkSession):
         if not path_exists(spark, self.mark):
             return None, 0
-        row = spark.read.schema(MARK).parquet(self.mark).orderBy(F.desc("run")).first()
+        row = load(spark, self.mark, schema=MARK).orderBy(F.desc("run")).first()
         return (row["processed_up_to"], row["run"]) if row else (None, 0)
 
     def metrics_table(self, spark: SparkSession) -> DataFrame:
@@ -93,7 +94,7 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
         records = anomaly_records(recomputed, detected_at, keep_window=True)
         daytables.merge(spark, records, state.anomalies, ANOMALIES_WITH_WINDOW, drop_keys=touched)
     # One row per committed run, appended; the newest run's row is the mark.
-    spark.createDataFrame([(up_to, run + 1)], MARK).coalesce(1).write.mode("append").parquet(state.mark)
+    append_table(spark.createDataFrame([(up_to, run + 1)], MARK).coalesce(1), state.mark)
     return True
 
 

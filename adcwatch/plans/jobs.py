@@ -1,9 +1,8 @@
 """Writing jobs: the batch run, ingest, merges into stored tables, compaction and the
 incremental run.
 
-Whole-table writes stage the new contents completely and swap them in (``replace_table``), so a
-failure mid-run leaves the previous table readable; merges into the day-partitioned metrics
-table rewrite only the days they touch (``plans.daytables``).  A rerun with the same parameters
+Tables have versions, so a failure at any point leaves the previous table readable; merges into the
+day-partitioned metrics table rewrite only the days they touch (``plans.daytables``).  A rerun with the same parameters
 produces the same tables.  Jobs that return a table read it back from storage.  When no target
 folder is given, a job writes below a fresh folder in the session's shared checkpoint folder.
 """
@@ -29,6 +28,7 @@ from adcwatch.plans import daytables
 from adcwatch.plans.metrics import SIGNAL_ANOMALIES_SQL, SIGNAL_WINDOW_METRICS_SQL, VALID_SAMPLES_SQL, window_metrics_sql
 from adcwatch.session import new_work_dir
 from adcwatch.sources.readers import read_anomalies, read_raw_samples, read_table, table_path
+from adcwatch.sources.versions import load
 from adcwatch.sources.writers import append_table, overwrite_table, replace_table, sorted_for_write
 
 SUMMARY = T.StructType(
@@ -48,28 +48,28 @@ DECLARED = {
 
 def run_signal_quality(
     spark: SparkSession, source: str, target: str, latest: int | None = None, detected_at=DEFAULT_DETECTED_AT,
-    fmt: str = "parquet", options: dict | None = None,
+    fmt: str = "parquet", options: dict | None = None, source_format: str = "parquet",
 ) -> DataFrame:
-    """Read ``source`` under the declared schema, check it, quarantine invalid rows, replace the
+    """Read ``source`` (a path, or with ``source_format="table"`` a catalog table) under the declared schema, check it, quarantine invalid rows, replace the
     metrics and anomaly tables below ``target`` and return the run's totals.
 
     Raises before any write when the source is empty or holds no valid sample, so earlier
     results stay as they are.  Anomalies are built from the metrics as written.  Parquet
-    results are staged and swapped in; another ``fmt`` (``orc``, or ``jdbc`` with ``target`` as
-    a table-name prefix and the connection in ``options``) is replaced through Spark's writer.
+    and ORC results are replaced in one step each; with ``fmt="jdbc"``, where ``target`` is a table-name
+    prefix and ``options`` hold the connection, Spark's writer replaces them.
     """
     def replace(df: DataFrame, name: str) -> str:
         where = f"{target}/{name}" if fmt != "jdbc" else f"{target}_{name}"
-        if fmt == "parquet":
-            replace_table(df, where)
-        else:
+        if fmt == "jdbc":
             overwrite_table(df, where, fmt, options)
+        else:
+            replace_table(df, where, fmt=fmt)
         return where
 
     def read(where: str, schema: T.StructType) -> DataFrame:
         return read_table(spark, where, schema, fmt, options)
 
-    raw = read_raw_samples(spark, source)
+    raw = read_raw_samples(spark, source, fmt=source_format, options=options if source_format == "jdbc" else None)
     samples = valid_samples(raw)
     # One-row probes instead of counts; a valid sample also proves the table is not empty.
     if samples.isEmpty():
@@ -96,11 +96,12 @@ def run_signal_quality(
 
 
 def signal_quality_job(
-    spark: SparkSession, tables_dir: str, target: str | None = None, latest: int | None = None, detected_at=DEFAULT_DETECTED_AT
+    spark: SparkSession, tables_dir: str, target: str | None = None, latest: int | None = None, detected_at=DEFAULT_DETECTED_AT,
+    source: str | None = None, source_format: str = "parquet",
 ) -> DataFrame:
-    """The whole batch run over ``<tables_dir>/adc_samples.parquet``; returns the totals row."""
+    """The whole batch run over ``source``, by default ``<tables_dir>/adc_samples.parquet``; returns the totals row."""
     target = target or new_work_dir(spark, "signal_quality")
-    return run_signal_quality(spark, table_path(tables_dir, "adc_samples"), target, latest, detected_at)
+    return run_signal_quality(spark, source or table_path(tables_dir, "adc_samples"), target, latest, detected_at, source_format=source_format)
 
 
 def table_row_check(spark: SparkSession, tables_dir: str, table: str = "adc_samples", min_rows: int = 1) -> DataFrame:
@@ -126,7 +127,6 @@ def raw_sample_ingest(spark: SparkSession, tables_dir: str, target: str | None =
     table's rows."""
     target = target or new_work_dir(spark, "raw_ingest")
     raw_table, quarantine_table = f"{target}/raw_adc_samples", f"{target}/quarantine"
-    spark.createDataFrame([], schemas.RAW_SAMPLES).write.mode("ignore").parquet(raw_table)
     ingest_batch(spark, table_path(tables_dir, "adc_samples"), raw_table, quarantine_table)
     return read_raw_samples(spark, raw_table)
 
@@ -186,7 +186,7 @@ def anomaly_history_append(
     spark: SparkSession, tables_dir: str, detected_at=DEFAULT_DETECTED_AT, target: str | None = None
 ) -> DataFrame:
     """This run's anomaly records added to the accumulated history; a rerun of the same run
-    time replaces its rows.  The history is swapped in atomically."""
+    time replaces its rows."""
     target = _seeded(spark, tables_dir, "anomaly_events", target)
     fresh = anomaly_records(window_metrics(read_raw_samples(spark, table_path(tables_dir, "adc_samples"))), detected_at)
     replace_table(replace_run(read_anomalies(spark, target), fresh, detected_at), target)
@@ -202,18 +202,18 @@ def compact_raw(spark: SparkSession, source: str, target: str | None = None) ->
     """Rewrite the raw table partitioned by event date, each file sorted by the raw sort key.
 
     Rows are range-partitioned on (date, sort key) so each task writes one contiguous, sorted
-    slice; the new files are complete before they replace the old ones.  With no ``target`` the
-    source is replaced in place.  Returns the table location.
+    slice.  With no ``target`` the source folder gets the result as its new version.
+    Returns the table location.
     """
     target = target or source
     raw = read_raw_samples(spark, source).withColumn("event_date", F.to_date("event_time"))
     key = ["event_date", *schemas.RAW_SORT_KEY]
-    replace_table(sorted_for_write(raw, key), target, partition_by=["event_date"])
+    replace_table(sorted_for_write(raw, key), target, partition_by="event_date")
     return target
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RAW_WITH_DATE).parquet(path).select(*schemas.RAW_COLUMNS)
+    return load(spark, path, schema=RAW_WITH_DATE).select(*schemas.RAW_COLUMNS)
 
 
 def raw_compaction(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

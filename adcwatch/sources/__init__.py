@@ -9,6 +9,7 @@ from adcwatch.sources.readers import (
     read_window_metrics,
     table_path,
 )
+from adcwatch.sources.versions import VersionedTable, load
 from adcwatch.sources.writers import (
     append_table,
     init_tables,
@@ -19,8 +20,10 @@ from adcwatch.sources.writers import (
 
 __all__ = [
     "SchemaMismatch",
+    "VersionedTable",
     "append_table",
     "init_tables",
+    "load",
     "overwrite_table",
     "read_anomalies",
     "read_devices",

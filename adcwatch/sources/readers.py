@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adcwatch import schemas
+from adcwatch.sources.versions import is_versioned, load
 
 
 class SchemaMismatch(TypeError):
@@ -45,10 +46,10 @@ def read_table(
         df = spark.table(source)
         _check_types(df.schema, declared, source)
         return df.select(*declared.fieldNames())
+    if fmt == "parquet" or fmt != "jdbc" and is_versioned(spark, source):
+        _check_types(load(spark, source).schema, declared, source)
+        return load(spark, source, schema=declared)
     reader = spark.read.format(fmt).options(**(options or {}))
-    if fmt == "parquet":
-        _check_types(reader.load(source).schema, declared, source)
-        return reader.schema(declared).load(source)
     df = reader.load(source) if fmt != "jdbc" else reader.option("dbtable", source).load()
     _check_types(df.schema, declared, source)
     return df.select(*declared.fieldNames())
@@ -75,12 +76,12 @@ def read_raw_samples(spark: SparkSession, source: str, start=None, end=None, fmt
     and reads only the folders of the days in range.
     """
     if fmt == "parquet":
-        found = spark.read.load(source).schema
+        found = load(spark, source).schema
         _check_types(found, schemas.RAW_SAMPLES, source)
         if RAW_PARTITION not in found.fieldNames():
-            return time_range(spark.read.schema(schemas.RAW_SAMPLES).parquet(source), "event_time", start, end)
+            return time_range(load(spark, source, schema=schemas.RAW_SAMPLES), "event_time", start, end)
         layout = T.StructType(schemas.RAW_SAMPLES.fields + [T.StructField(RAW_PARTITION, T.DateType())])
-        df = spark.read.schema(layout).parquet(source)
+        df = load(spark, source, schema=layout)
         if start is not None:
             df = df.where(F.col(RAW_PARTITION) >= F.to_date(F.lit(start).cast("timestamp_ntz")))
         if end is not None:

@@ -1,23 +1,24 @@
 """Table writers.
 
 * ``append_table``   adds rows by column name and keeps repeats (the raw table is append-only).
-* ``overwrite_table`` replaces a table's whole contents, also with zero rows.
-* ``replace_table``  stages the new contents completely, then swaps them in by renaming, so a
-  reader never sees a half-written table and a failed run leaves the old one in place.  It is
-  also the way to rewrite a table from rows that were read from it.
+* ``replace_table``  replaces a table's whole contents, also with zero rows and also with rows that were
+  read from it.  Readers see the old table until the new one is complete.
+* ``overwrite_table`` does the same through Spark's own writer, for stores other than files.
 * ``sorted_for_write`` clusters rows by a sort key (range partitions sorted inside), so that
   Parquet row-group statistics let later range filters skip data.
+
+Tables of files have versions (``adcwatch.sources.versions``); read them with the functions of
+``adcwatch.sources``, or with ``load``.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adcwatch import schemas
+from adcwatch.sources.versions import VersionedTable, is_versioned, path_exists
 
 
 def sorted_for_write(df: DataFrame, key, num_partitions: int | None = None) -> DataFrame:
@@ -29,10 +30,15 @@ def sorted_for_write(df: DataFrame, key, num_partitions: int | None = None) -> D
 
 
 def append_table(df: DataFrame, target: str, declared: T.StructType | None = None, fmt: str = "parquet", options=None):
-    """Append ``df`` by column name (the target's column order is the declared one)."""
+    """Append ``df`` by column name (the target's column order is the declared one).  A new table gets
+    versions; a folder of plain files stays one."""
     if declared is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
-    df.write.format(fmt).options(**(options or {})).mode("append").save(target)
+    spark = df.sparkSession
+    if fmt == "jdbc" or path_exists(spark, target) and not is_versioned(spark, target):
+        df.write.format(fmt).options(**(options or {})).mode("append").save(target)
+    else:
+        VersionedTable(spark, target, fmt).append(df)
 
 
 def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", options=None, partition_by=None):
@@ -47,40 +53,10 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", options=No
         w.save(target)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def replace_table(df: DataFrame, target: str, partition_by=None) -> str | None:
-    """Write ``df`` completely to a staging folder next to ``target``, then swap it in.
-
-    The swap is two renames; the previous contents move aside to ``<target>.prev-<run>`` and
-    are kept (nothing supplied by the caller is deleted), so an operator can roll back.
-    Returns the folder holding the previous contents, or None if there were none.
-    """
-    spark = df.sparkSession
-    run = uuid.uuid4().hex[:12]
-    staging = f"{target}.staging-{run}"
-    overwrite_table(df, staging, partition_by=partition_by)
-    fs, tp = _fs(spark, target)
-    jvm = spark._jvm
-    previous = None
-    if fs.exists(tp):
-        previous = f"{target}.prev-{run}"
-        if not fs.rename(tp, jvm.org.apache.hadoop.fs.Path(previous)):
-            raise RuntimeError(f"could not move {target} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), tp):
-        if previous:
-            fs.rename(jvm.org.apache.hadoop.fs.Path(previous), tp)
-        raise RuntimeError(f"could not move the new contents into {target}")
-    return previous
+def replace_table(df: DataFrame, target: str, partition_by: str | None = None, fmt: str = "parquet") -> int:
+    """Make ``df`` the whole contents of the table at ``target``; returns the number of its new version.
+    Earlier versions stay readable until they are removed."""
+    return VersionedTable(df.sparkSession, target, fmt).replace(df, partition_by)
 
 
 def init_tables(spark: SparkSession, root: str) -> dict[str, str]:
@@ -92,11 +68,6 @@ def init_tables(spark: SparkSession, root: str) -> dict[str, str]:
         "signal_anomalies": (f"{root}/signal_anomalies", schemas.ANOMALIES),
     }
     for path, schema in paths.values():
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        if not path_exists(spark, path):
+            replace_table(spark.createDataFrame([], schema), path)
     return {k: v[0] for k, v in paths.items()}
-
-
-def overwrite_partitions(df: DataFrame, target: str, partition_by) -> None:
-    """Replace only the partitions that ``df`` holds rows for (dynamic partition overwrite);
-    every other partition of ``target`` stays as it is."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))

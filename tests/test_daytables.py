@@ -22,18 +22,20 @@ def _state(spark, path):
     return sorted((r.window_start, r.device_id, r.samples_count) for r in daytables.read(spark, path, schemas.WINDOW_METRICS).collect())
 
 
-def _mtimes(path):
-    return {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("day=")}
+def _files(spark, path):
+    """The files that hold each day's rows."""
+    found = daytables.read(spark, path, schemas.WINDOW_METRICS).select("day", F.input_file_name().alias("file")).distinct().collect()
+    return {(str(r.day), r.file, os.path.getmtime(r.file.removeprefix("file://"))) for r in found}
 
 
 def test_upsert_rewrites_only_touched_days(spark, tmp_path):
     path = str(tmp_path / "m")
     daytables.seed(_m(spark, [(D1, "a", 1), (D2, "a", 1), (D2, "b", 1), (D3, "a", 1)]), path)
-    before = _mtimes(path)
+    before = _files(spark, path)
     daytables.upsert(spark, _m(spark, [(D2, "a", 5), (D2 + dt.timedelta(seconds=1), "c", 7)]), path, schemas.WINDOW_METRICS)
     assert _state(spark, path) == [(D1, "a", 1), (D2, "a", 5), (D2, "b", 1), (D2 + dt.timedelta(seconds=1), "c", 7), (D3, "a", 1)]
-    after = _mtimes(path)
-    assert after["day=2026-03-02"] == before["day=2026-03-02"] and after["day=2026-03-04"] == before["day=2026-03-04"]
+    same = before & _files(spark, path)
+    assert {day for day, _, _ in same} == {"2026-03-02", "2026-03-04"}
 
 
 def test_merge_that_empties_a_day(spark, tmp_path):

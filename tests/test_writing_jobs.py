@@ -12,6 +12,7 @@ from adcwatch import schemas
 from adcwatch.plans import jobs, metrics
 from adcwatch.plans.incremental import IncrementalState, incremental_run, incremental_signal_quality, run_marks
 from adcwatch.sources.readers import read_anomalies, read_window_metrics, table_path
+from adcwatch.sources.versions import load
 from tests.conftest import assert_matches_sql, assert_same_rows, duck
 
 
@@ -33,7 +34,7 @@ def test_signal_quality_job_writes_both_tables(spark, sf001, tmp_path):
     ).fetchall()[0]
     assert (summary.input_rows, summary.invalid_rows) == (n, bad)
     assert summary.metric_rows == m.count() and summary.anomaly_rows == a.count()
-    q = spark.read.parquet(f"{target}/quarantine")
+    q = load(spark, f"{target}/quarantine")
     assert q.count() == bad
     # A rerun gives the same tables.
     first = rows(m)
@@ -81,12 +82,12 @@ def test_raw_ingest_keeps_repeats_and_quarantines(spark, odd, tmp_path):
     con = duck(odd)
     expected = con.execute(jobs.RAW_SAMPLE_INGEST_SQL).fetchall()
     assert_same_rows(rows(out), expected)
-    rejected = spark.read.parquet(f"{target}/quarantine")
+    rejected = load(spark, f"{target}/quarantine")
     assert rejected.count() + out.count() == con.execute("SELECT count(*) FROM adc_samples").fetchall()[0][0]
     assert rejected.where(F.col("reason").isNull()).count() == 0
     # Appending the same batch again doubles the rows.
     jobs.ingest_batch(spark, table_path(odd, "adc_samples"), f"{target}/raw_adc_samples", f"{target}/quarantine")
-    assert spark.read.parquet(f"{target}/raw_adc_samples").count() == 2 * len(expected)
+    assert load(spark, f"{target}/raw_adc_samples").count() == 2 * len(expected)
 
 
 def test_metrics_upsert_and_rerun(spark, odd, tmp_path):
