@@ -3,6 +3,8 @@
     python -m adcwatch list
     python -m adcwatch run signal_window_metrics --tables /data/adc --out /data/out/metrics
     spark-submit adcwatch/__main__.py run signal_quality_job --tables /data/adc --target /data/results
+    spark-submit adcwatch/__main__.py run scheduled_quality_runs --source lake.adc_samples --source-format table \
+        --target /data/results --min-rows 1000
     spark-submit adcwatch/__main__.py stream window_metrics --landing /data/landing --out /data/live \
         --checkpoints /data/checkpoints/live
 """
@@ -10,12 +12,13 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
-from adcwatch.plans import incremental, jobs, learning, metrics, raw, registry, stored, windows
+from adcwatch.plans import incremental, jobs, learning, metrics, raw, registry, schedule, stored, tables, windows
 
-MODULES = (metrics, registry, windows, raw, stored, jobs, incremental, learning)
+MODULES = (metrics, registry, windows, raw, stored, jobs, tables, incremental, schedule, learning)
 
 
 def available() -> dict:
@@ -32,6 +35,17 @@ def available() -> dict:
     return found
 
 
+def job_options(fn, given: list[str]) -> dict:
+    """The job's own parameters from the command line: ``min_rows`` is ``--min-rows``."""
+    parser = argparse.ArgumentParser(prog=f"adcwatch run {fn.__name__}")
+    for name, parameter in list(inspect.signature(fn).parameters.items())[2:]:
+        kind = next((k for k in (int, float) if k.__name__ in str(parameter.annotation) or type(parameter.default) is k), str)
+        if isinstance(parameter.default, dt.datetime):
+            kind = dt.datetime.fromisoformat
+        parser.add_argument(f"--{name.replace('_', '-')}", dest=name, type=kind, default=argparse.SUPPRESS, help=f"default: {parameter.default}")
+    return vars(parser.parse_args(given))
+
+
 STREAMS = ("window_metrics", "anomaly_alerts", "capture_sessions", "raw_ingest", "device_last_seen")
 
 
@@ -57,11 +71,10 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="adcwatch")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
-    run = sub.add_parser("run", help="run one job")
+    run = sub.add_parser("run", help="run one job; its own parameters follow as --name value", allow_abbrev=False)
     run.add_argument("job")
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    run.add_argument("--tables", default=".", help="folder holding <table>.parquet (default: this one)")
     run.add_argument("--out", help="write the result here as Parquet (default: show it)")
-    run.add_argument("--target", help="target folder for jobs that write tables")
     run.add_argument("--master", help="Spark master, for runs outside spark-submit")
     stream = sub.add_parser("stream", help="run one streaming job")
     stream.add_argument("name", choices=STREAMS)
@@ -71,7 +84,9 @@ def main(argv=None) -> int:
     stream.add_argument("--drain", action="store_true", help="process the files present now, then stop")
     stream.add_argument("--files-per-trigger", type=int, default=100, help="files per micro-batch")
     stream.add_argument("--master", help="Spark master, for runs outside spark-submit")
-    args = parser.parse_args(argv)
+    args, rest = parser.parse_known_args(argv)
+    if rest and args.command != "run":
+        parser.error(f"unknown arguments: {' '.join(rest)}")
 
     if args.command == "stream":
         from adcwatch.session import build_session
@@ -96,13 +111,13 @@ def main(argv=None) -> int:
         parser.error(f"unknown job {args.job}")
     from adcwatch.session import build_session
 
-    spark = build_session(master=args.master)
     fn = registry_of_jobs[args.job]
-    kwargs = {"target": args.target} if args.target and "target" in inspect.signature(fn).parameters else {}
-    result = fn(spark, args.tables, **kwargs)
+    options = job_options(fn, rest)
+    result = fn(build_session(master=args.master), args.tables, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
+        print("At most 50 rows follow; --out writes all.")
         result.show(50, truncate=False)
     return 0
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from adcwatch import schemas
 from adcwatch.session import ensure_checkpoint_dir
-from adcwatch.sources.versions import VersionedTable, path_exists
+from adcwatch.sources.versions import VersionedTable, create_table
 
 DAY = "day"
 
@@ -27,8 +27,7 @@ METRICS_BY_DAY = by_day(schemas.WINDOW_METRICS)
 
 def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """An empty day-partitioned table at ``path`` unless one exists."""
-    if not path_exists(spark, path):
-        VersionedTable(spark, path).replace(spark.createDataFrame([], by_day(schema)), DAY)
+    create_table(spark, path, by_day(schema), DAY)
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

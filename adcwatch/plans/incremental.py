@@ -14,6 +14,8 @@ rewrites only the days it touched, not the whole history.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from adcwatch.operators.metrics import valid_samples, window_metrics, window_sta
 from adcwatch.plans import daytables
 from adcwatch.session import ensure_checkpoint_dir, new_work_dir
 from adcwatch.sources.readers import read_raw_samples, table_path
-from adcwatch.sources.versions import load, path_exists
+from adcwatch.sources.versions import has_table, load
 from adcwatch.sources.writers import append_table
 
 MARK = T.StructType([T.StructField("processed_up_to", T.TimestampNTZType()), T.StructField("run", T.LongType())])
@@ -43,7 +45,7 @@ class IncrementalState:
         self.mark = f"{root}/_processed_up_to"
 
     def last_mark(self, spark: SparkSession):
-        if not path_exists(spark, self.mark):
+        if not has_table(spark, self.mark):
             return None, 0
         row = load(spark, self.mark, schema=MARK).orderBy(F.desc("run")).first()
         return (row["processed_up_to"], row["run"]) if row else (None, 0)
@@ -60,6 +62,39 @@ def _init(spark: SparkSession, state: IncrementalState) -> None:
     daytables.create(spark, state.anomalies, ANOMALIES_WITH_WINDOW)
 
 
+def recompute_windows(spark: SparkSession, new: DataFrame, received) -> tuple[DataFrame, DataFrame] | None:
+    """The keys of all windows that a valid row of ``new`` falls into, and their metrics over all rows received so
+    far; None if there are none.  ``received(start, end)`` gives those rows for a range of event times."""
+    ensure_checkpoint_dir(spark)
+    touched = (
+        valid_samples(new).select(window_start("event_time").alias("window_start"), "device_id", "channel_id").distinct().checkpoint()
+    )
+    bounds = touched.groupBy(F.to_date("window_start")).agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).collect()
+    if not bounds:
+        return None
+    # The touched windows' time span limits the re-read of received rows at the scan (and, on a raw
+    # table laid out by event date, to the folders of those days); so does each day's own span, which
+    # skips the days between a late row and the others.
+    second = dt.timedelta(seconds=1)
+    span = received(min(b["lo"] for b in bounds), max(b["hi"] for b in bounds) + second)
+    spans = [(F.col("event_time") >= F.lit(b["lo"])) & (F.col("event_time") < F.lit(b["hi"] + second)) for b in bounds]
+    keyed = valid_samples(span.where(functools.reduce(operator.or_, spans))).withColumn("_w", window_start("event_time"))
+    t = broadcast_if_small(touched.withColumnRenamed("window_start", "_w"))
+    recomputed = window_metrics(keyed.join(t, ["_w", "device_id", "channel_id"], "left_semi").drop("_w"), assume_valid=True)
+    return touched, recomputed.checkpoint()
+
+
+def refresh_windows(spark: SparkSession, new: DataFrame, received, metrics: str, anomalies: str, detected_at) -> None:
+    """Bring the metrics and anomaly tables up to date with the ``new`` raw rows: each touched window replaces its
+    metrics and its anomaly record."""
+    windows = recompute_windows(spark, new, received)
+    if windows:
+        touched, recomputed = windows
+        daytables.merge(spark, recomputed, metrics, schemas.WINDOW_METRICS, drop_keys=touched)
+        records = anomaly_records(recomputed, detected_at, keep_window=True)
+        daytables.merge(spark, records, anomalies, ANOMALIES_WITH_WINDOW, drop_keys=touched)
+
+
 def incremental_run(spark: SparkSession, source: str, state: IncrementalState, up_to, detected_at=None) -> bool:
     """Process rows with ``last mark <= ingested_at <= up_to``.  Returns False when the mark was
     already at or past ``up_to`` (nothing to do).
@@ -67,7 +102,6 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
     Rows stamped exactly at the last mark are taken again, since some may have landed after that run;
     rows without a stamp are taken in every run.  Windows are recomputed as a whole, so neither
     counts a row twice."""
-    ensure_checkpoint_dir(spark)
     _init(spark, state)
     mark, run = state.last_mark(spark)
     up_to_lit = F.lit(up_to).cast("timestamp_ntz")
@@ -78,21 +112,7 @@ def incremental_run(spark: SparkSession, source: str, state: IncrementalState, u
     has_landed = unstamped | (F.col("ingested_at") <= up_to_lit)
     received = raw.where(has_landed)
     new = received if mark is None else received.where(unstamped | (F.col("ingested_at") >= F.lit(mark).cast("timestamp_ntz")))
-    touched = (
-        valid_samples(new).select(window_start("event_time").alias("window_start"), "device_id", "channel_id").distinct().checkpoint()
-    )
-    bounds = touched.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-    if bounds["lo"] is not None:
-        # The touched windows' time span limits the re-read of received rows at the scan (and, on
-        # a raw table laid out by event date, to the folders of those days).
-        span = read_raw_samples(spark, source, bounds["lo"], bounds["hi"] + dt.timedelta(seconds=1)).where(has_landed)
-        keyed = valid_samples(span).withColumn("_w", window_start("event_time"))
-        t = broadcast_if_small(touched.withColumnRenamed("window_start", "_w"))
-        recomputed = window_metrics(keyed.join(t, ["_w", "device_id", "channel_id"], "left_semi").drop("_w"), assume_valid=True)
-        recomputed = recomputed.checkpoint()
-        daytables.merge(spark, recomputed, state.metrics, schemas.WINDOW_METRICS, drop_keys=touched)
-        records = anomaly_records(recomputed, detected_at, keep_window=True)
-        daytables.merge(spark, records, state.anomalies, ANOMALIES_WITH_WINDOW, drop_keys=touched)
+    refresh_windows(spark, new, lambda start, end: read_raw_samples(spark, source, start, end).where(has_landed), state.metrics, state.anomalies, detected_at)
     # One row per committed run, appended; the newest run's row is the mark.
     append_table(spark.createDataFrame([(up_to, run + 1)], MARK).coalesce(1), state.mark)
     return True

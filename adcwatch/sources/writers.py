@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adcwatch import schemas
-from adcwatch.sources.versions import VersionedTable, is_versioned, path_exists
+from adcwatch.sources.versions import VersionedTable, create_table, has_table, is_versioned
 
 
 def sorted_for_write(df: DataFrame, key, num_partitions: int | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def append_table(df: DataFrame, target: str, declared: T.StructType | None = Non
     if declared is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
     spark = df.sparkSession
-    if fmt == "jdbc" or path_exists(spark, target) and not is_versioned(spark, target):
+    if fmt == "jdbc" or has_table(spark, target) and not is_versioned(spark, target):
         df.write.format(fmt).options(**(options or {})).mode("append").save(target)
     else:
         VersionedTable(spark, target, fmt).append(df)
@@ -68,6 +68,5 @@ def init_tables(spark: SparkSession, root: str) -> dict[str, str]:
         "signal_anomalies": (f"{root}/signal_anomalies", schemas.ANOMALIES),
     }
     for path, schema in paths.values():
-        if not path_exists(spark, path):
-            replace_table(spark.createDataFrame([], schema), path)
+        create_table(spark, path, schema)
     return {k: v[0] for k, v in paths.items()}

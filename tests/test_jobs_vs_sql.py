@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adcwatch.plans import raw, registry, stored, tables, windows
+from adcwatch.plans import diagnosis, raw, registry, retention, stored, tables, upkeep, windows
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -59,6 +59,13 @@ CASES = [
     (tables.table_row_count, tables.TABLE_ROW_COUNT_SQL),
     (tables.non_empty_guard, tables.NON_EMPTY_GUARD_SQL),
     (tables.anomaly_windows, tables.ANOMALY_WINDOWS_SQL),
+    (diagnosis.snr_level_shift, diagnosis.SNR_LEVEL_SHIFT_SQL),
+    (diagnosis.label_threshold_tuning, diagnosis.LABEL_THRESHOLD_TUNING_SQL),
+    (diagnosis.reregistration_impact, diagnosis.REREGISTRATION_IMPACT_SQL),
+    (retention.raw_retention, retention.RAW_RETENTION_SQL),
+    (upkeep.stored_metrics_repair, upkeep.STORED_METRICS_REPAIR_SQL),
+    (upkeep.metrics_rollups, upkeep.METRICS_ROLLUPS_SQL),
+    (upkeep.metrics_versions, upkeep.METRICS_VERSIONS_SQL),
 ]
 
 
