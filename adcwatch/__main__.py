@@ -16,9 +16,9 @@ import datetime as dt
 import inspect
 import sys
 
-from adcwatch.plans import incremental, jobs, learning, metrics, raw, registry, schedule, stored, tables, windows
+from adcwatch.plans import diagnosis, incremental, jobs, learning, metrics, raw, registry, retention, schedule, stored, tables, upkeep, windows
 
-MODULES = (metrics, registry, windows, raw, stored, jobs, tables, incremental, schedule, learning)
+MODULES = (metrics, registry, windows, diagnosis, raw, stored, jobs, tables, incremental, schedule, retention, upkeep, learning)
 
 
 def available() -> dict:

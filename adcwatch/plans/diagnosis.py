@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcwatch.operators import levels, waveform
+from adcwatch.operators import fleet, levels, waveform
 from adcwatch.plans.metrics import SIGNAL_WINDOW_METRICS_SQL, VALID_SAMPLES_SQL, raw_table, signal_window_metrics
+from adcwatch.plans.registry import CURRENT_REGISTRATION_SQL
 from adcwatch.plans.windows import window_modes
-from adcwatch.sources.readers import read_devices, table_path
+from adcwatch.sources.readers import read_anomalies, read_devices, table_path
 
 
 def sine_fit_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,6 +37,22 @@ def reregistration_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.registration_impact(raw_table(spark, tables_dir), read_devices(spark, table_path(tables_dir, "adc_devices")))
 
 
+def fault_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Models, sites, firmware releases and settings whose devices are faulty more often than the rest."""
+    return fleet.fault_concentration(signal_window_metrics(spark, tables_dir), read_devices(spark, table_path(tables_dir, "adc_devices")))
+
+
+def converter_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gain and offset error of each channel's converter, to tell which ones need calibration."""
+    return fleet.converter_calibration(raw_table(spark, tables_dir))
+
+
+def device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintenance report for the whole fleet."""
+    devices, anomalies = read_devices(spark, table_path(tables_dir, "adc_devices")), read_anomalies(spark, table_path(tables_dir, "anomaly_events"))
+    return fleet.device_report(raw_table(spark, tables_dir), signal_window_metrics(spark, tables_dir), devices, anomalies)
+
+
 SNR_LEVEL_SHIFT_SQL = f"""
 WITH w AS (SELECT device_id, channel_id, window_start, snr_db FROM ({SIGNAL_WINDOW_METRICS_SQL})),
 pairs AS (
@@ -79,3 +96,38 @@ SELECT r.device_id, r.installed_at, old_firmware, r.firmware AS new_firmware, ol
        avg(snr_db) FILTER (w.window_start < r.installed_at) AS mean_snr_before, avg(snr_db) FILTER (w.window_start >= r.installed_at) AS mean_snr_after
 FROM r LEFT JOIN w ON w.device_id = r.device_id AND w.window_start >= r.since AND (w.window_start < r.until OR r.until IS NULL)
 WHERE number > 1 GROUP BY ALL"""
+
+CONVERTER_CALIBRATION_SQL = f"""
+WITH p AS (SELECT device_id, channel_id, voltage AS x, adc_value * reference_voltage / (2 ** adc_resolution - 1) AS y FROM ({VALID_SAMPLES_SQL})
+           WHERE reference_voltage > 0 AND adc_value > 0 AND adc_value < 2 ** adc_resolution - 1),
+f AS (SELECT device_id, channel_id, count(*) AS samples, CASE WHEN max(x) > min(x) THEN regr_slope(y, x) END AS gain,
+             CASE WHEN max(x) > min(x) THEN regr_intercept(y, x) END AS offset_voltage FROM p GROUP BY 1, 2),
+r AS (SELECT device_id, channel_id, sqrt(avg((y - offset_voltage - gain * x) ** 2)) AS r FROM p JOIN f USING (device_id, channel_id) GROUP BY 1, 2)
+SELECT device_id, channel_id, samples, gain, offset_voltage, CASE WHEN r < 1e-5 THEN 0 ELSE r END AS residual_rms FROM f JOIN r USING (device_id, channel_id)"""
+
+FAULT_CONCENTRATION_SQL = f"""
+WITH s AS (SELECT device_id, count_if(quality_label <> 'normal') / count(*) AS share FROM ({SIGNAL_WINDOW_METRICS_SQL}) GROUP BY 1),
+d AS (SELECT s.*, r.model, r.site, r.firmware, r.adc_resolution, r.sample_rate_hz FROM s JOIN ({CURRENT_REGISTRATION_SQL}) r USING (device_id)),
+a AS (SELECT device_id, share, 1 AS i, 'model' AS name, model AS value FROM d UNION ALL SELECT device_id, share, 2, 'site', site FROM d
+      UNION ALL SELECT device_id, share, 3, 'firmware', firmware FROM d UNION ALL SELECT device_id, share, 4, 'adc_resolution', adc_resolution::VARCHAR FROM d
+      UNION ALL SELECT device_id, share, 5, 'sample_rate_hz', sample_rate_hz::VARCHAR FROM d),
+g AS (SELECT device_id, share, name AS attribute_1, value AS value_1, NULL AS attribute_2, NULL AS value_2 FROM a
+      UNION ALL SELECT x.device_id, x.share, x.name, x.value, y.name, y.value FROM a x JOIN a y ON x.device_id = y.device_id AND x.i < y.i),
+t AS (SELECT count(*) AS n, sum(share) AS total, CASE WHEN max(share) > min(share) THEN stddev_samp(share) END AS s FROM d),
+c AS (SELECT attribute_1, value_1, attribute_2, value_2, count(*) AS devices, avg(share) AS mean_share, sum(share) AS own FROM g GROUP BY ALL)
+SELECT attribute_1, value_1, attribute_2, value_2, devices, mean_share, CASE WHEN n > devices THEN (total - own) / (n - devices) END AS rest_share,
+       CASE WHEN n > devices THEN (mean_share - (total - own) / (n - devices)) / (s * sqrt(1 / devices + 1 / (n - devices))) END AS strength
+FROM c, t"""
+
+DEVICE_REPORT_SQL = f"""
+WITH ids AS (SELECT device_id FROM adc_samples UNION SELECT device_id FROM adc_devices UNION SELECT device_id FROM anomaly_events),
+s AS (SELECT device_id, count(*) AS samples, max(event_time) AS last_event_time FROM adc_samples GROUP BY 1),
+v AS (SELECT device_id, count(*) AS valid FROM ({VALID_SAMPLES_SQL}) GROUP BY 1),
+c AS (SELECT device_id, channel_id, count(*) AS w, count_if(quality_label <> 'normal') AS a FROM ({SIGNAL_WINDOW_METRICS_SQL}) GROUP BY 1, 2),
+m AS (SELECT device_id, CAST(sum(w) AS BIGINT) AS windows, CAST(sum(a) AS BIGINT) AS anomaly_windows, first(channel_id ORDER BY a / w DESC, w DESC, channel_id) AS worst FROM c GROUP BY 1),
+e AS (SELECT device_id, count(*) AS logged FROM anomaly_events GROUP BY 1)
+SELECT device_id, r.installed_at IS NOT NULL AS registered, r.model, r.site, r.retired_at, coalesce(samples, 0) AS samples,
+       coalesce(samples, 0) - coalesce(valid, 0) AS invalid_samples, last_event_time, coalesce(windows, 0) AS windows, coalesce(anomaly_windows, 0) AS anomaly_windows,
+       CASE WHEN anomaly_windows > 0 THEN worst END AS worst_channel, coalesce(logged, 0) AS logged_anomalies
+FROM ids LEFT JOIN s USING (device_id) LEFT JOIN v USING (device_id) LEFT JOIN m USING (device_id) LEFT JOIN e USING (device_id)
+LEFT JOIN ({CURRENT_REGISTRATION_SQL}) r USING (device_id) WHERE device_id IS NOT NULL"""

@@ -80,8 +80,7 @@ def direct_spectrum(signal: list[tuple[int, float]]) -> tuple:
 
 
 @pytest.mark.parametrize("batch_rows", [10_000, 37])
-def test_frequencies_equal_the_direct_sum(spark, raw, monkeypatch, batch_rows):
-    monkeypatch.setattr(waveform, "SECOND", waveform.SECOND)
+def test_frequencies_equal_the_direct_sum(spark, raw, batch_rows):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     try:
         found = {r.batch_id: r for r in waveform.frequency_changes(raw).collect()}

@@ -62,6 +62,9 @@ CASES = [
     (diagnosis.snr_level_shift, diagnosis.SNR_LEVEL_SHIFT_SQL),
     (diagnosis.label_threshold_tuning, diagnosis.LABEL_THRESHOLD_TUNING_SQL),
     (diagnosis.reregistration_impact, diagnosis.REREGISTRATION_IMPACT_SQL),
+    (diagnosis.converter_calibration, diagnosis.CONVERTER_CALIBRATION_SQL),
+    (diagnosis.fault_concentration, diagnosis.FAULT_CONCENTRATION_SQL),
+    (diagnosis.device_report, diagnosis.DEVICE_REPORT_SQL),
     (retention.raw_retention, retention.RAW_RETENTION_SQL),
     (upkeep.stored_metrics_repair, upkeep.STORED_METRICS_REPAIR_SQL),
     (upkeep.metrics_rollups, upkeep.METRICS_ROLLUPS_SQL),
