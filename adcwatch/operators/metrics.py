@@ -105,11 +105,3 @@ def metrics_ordered(metrics: DataFrame) -> DataFrame:
     """Metrics sorted by window, device and channel (a range-partitioned global sort)."""
     return metrics.orderBy("window_start", "device_id", "channel_id")
 
-
-def partition_by_series(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Co-locate each series in one partition (rows unchanged).  Opt-in only: it moves every
-    sample and caps parallelism at the number of series, which the windowed aggregation does
-    not need."""
-    if num_partitions:
-        return raw.repartition(num_partitions, "device_id", "channel_id")
-    return raw.repartition("device_id", "channel_id")

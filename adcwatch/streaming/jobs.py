@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from adcwatch import schemas
 from adcwatch.config import DEFAULT_THRESHOLDS, Thresholds
 from adcwatch.functions.rules import clipping_flag, is_valid_sample
-from adcwatch.functions.time import as_instant, as_naive, seconds_between
+from adcwatch.functions.time import as_instant, epoch_seconds, seconds_between
 from adcwatch.operators.anomalies import anomaly_records
 from adcwatch.operators.ingest import split_batch
-from adcwatch.operators.metrics import finish_metrics, measure_aggregates
+from adcwatch.operators.metrics import finish_metrics, measure_aggregates, window_start
 
-LATE = "10 minutes"
+# A clock may run ahead of its upload time by this much; the watermark waits as much longer.
+AHEAD_SECONDS = 60
+LATE = "11 minutes"
 
 
 # Files per micro-batch.  Any size keeps results exact: every row of a later batch arrived after
@@ -37,17 +39,27 @@ def is_late(lateness_seconds: float = 600.0):
     return F.col("ingested_at").isNull() | (seconds_between("event_time", "ingested_at") > lateness_seconds)
 
 
+def is_ahead():
+    """A sample from the future: its second begins well after its own upload, so its device's clock is fast."""
+    return F.coalesce(F.floor(epoch_seconds("event_time")) - epoch_seconds("ingested_at") > AHEAD_SECONDS, F.lit(False))
+
+
 def _on_time_valid(stream: DataFrame, lateness: str, lateness_seconds: float) -> DataFrame:
+    """Valid rows that are not late, with the instant that drives the watermark.  That is the event time, but the
+    upload time for samples from the future: they stay in the result without making other devices' rows late."""
     on_time = stream.where(~F.coalesce(is_late(lateness_seconds), F.lit(False)))
     # One conjunct that references the watermark column, so the optimizer keeps it above the
     # watermark and heartbeat rows still advance event time before they are discarded.
     valid = F.when(F.col("event_instant").isNotNull(), is_valid_sample()).otherwise(F.lit(False))
-    with_instant = on_time.withColumn("event_instant", as_instant("event_time"))
+    instant = F.when(is_ahead(), F.col("ingested_at")).otherwise(F.col("event_time"))
+    with_instant = on_time.withColumn("event_instant", as_instant(instant))
     return with_instant.withWatermark("event_instant", lateness).where(valid)
 
 
 def _late_rows(stream: DataFrame, lateness_seconds: float) -> DataFrame:
-    return stream.where(F.coalesce(is_late(lateness_seconds), F.lit(False)) & F.coalesce("device_id", "channel_id").isNotNull())
+    """Late rows, whatever they lack.  Heartbeats hold times only and are none."""
+    content = [F.col(c).cast("string") for c in schemas.RAW_COLUMNS if c not in ("event_time", "ingested_at")]
+    return stream.where(F.coalesce(is_late(lateness_seconds), F.lit(False)) & F.coalesce(*content).isNotNull())
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -57,16 +69,16 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
 def streaming_window_metrics(stream: DataFrame, duration: str = "1 second", lateness: str = LATE,
                              lateness_seconds: float = 600.0, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Final window metrics of on-time valid samples, emitted once the watermark passes the
-    window's end."""
-    samples = _on_time_valid(stream, lateness, lateness_seconds)
+    window's end.  Windows of a fast clock are emitted once it passes their upload; one that two uploads
+    share then gives a row for each."""
+    samples = _on_time_valid(stream, lateness, lateness_seconds).withColumn("window_start", window_start("event_time", duration))
     agg = (
         samples.select(
-            F.window("event_instant", duration).alias("w"), "device_id", "channel_id", "voltage",
+            F.window("event_instant", duration).alias("w"), "window_start", "device_id", "channel_id", "voltage",
             clipping_flag(max_code=thresholds.max_code).alias("_clipped"),
         )
-        .groupBy("w", "device_id", "channel_id")
+        .groupBy("w", "window_start", "device_id", "channel_id")
         .agg(*measure_aggregates(clipped=F.col("_clipped")))
-        .withColumn("window_start", as_naive(F.col("w.start")))
     )
     return finish_metrics(agg, thresholds)
 
@@ -74,16 +86,17 @@ def streaming_window_metrics(stream: DataFrame, duration: str = "1 second", late
 def streaming_sessions(stream: DataFrame, gap: str = "1 second", lateness: str = LATE,
                        lateness_seconds: float = 600.0, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Capture-session metrics of on-time valid samples, each session emitted once it has been
-    idle for longer than ``gap`` (consecutive instants at most ``gap`` apart share a session)."""
+    idle for longer than ``gap`` (consecutive instants at most ``gap`` apart share a session).  With a
+    fast clock, each upload is a session."""
     samples = _on_time_valid(stream, lateness, lateness_seconds)
     agg = (
         samples.select(
-            F.session_window("event_instant", gap).alias("s"), "device_id", "channel_id", "voltage", "event_time",
+            F.session_window("event_instant", gap).alias("s"), F.when(is_ahead(), F.col("batch_id")).alias("upload"),
+            "device_id", "channel_id", "voltage", "event_time",
             clipping_flag(max_code=thresholds.max_code).alias("_clipped"),
         )
-        .groupBy("s", "device_id", "channel_id")
-        .agg(*measure_aggregates(clipped=F.col("_clipped")), F.max("event_time").alias("session_end"))
-        .withColumn("session_start", as_naive(F.col("s.start")))
+        .groupBy("s", "upload", "device_id", "channel_id")
+        .agg(*measure_aggregates(clipped=F.col("_clipped")), F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"))
     )
     out = finish_metrics(agg, thresholds, keys=("device_id", "channel_id", "session_start", "session_end"))
     return out

@@ -81,6 +81,26 @@ def test_sessions_stream(spark, tmp_path):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_a_fast_clock_loses_no_rows_of_others(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    day = 86_400
+    files = [
+        [sample(0, 0, "d1", "ch_1", 1.5), *(sample(day + i // 2, 500 * (i % 2), "fast", "ch_1", 1.0 + i, ingest_delay=-day - i / 2, idx=i) for i in range(5))],
+        [sample(2, 0, "d1", "ch_1", 1.7, ingest_delay=590.0), sample(4, 0, "d2", "ch_1", 1.1), sample(4, 500, "d2", "ch_1", 1.2)],
+        [sample(30, 0, "d1", "ch_1", 1.8), (T0, None, None, 7, None, None, None, 1.0, None, 3, None)],  # the last one is late and names no device
+        [heartbeat(7200)], [heartbeat(10800)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.RAW_SAMPLES).coalesce(1).write.parquet(f"{landing}/f{i:02d}")
+    everything = spark.createDataFrame([r for rows in files for r in rows if r[1]], schemas.RAW_SAMPLES)
+    st.drain(st.start_window_metrics(spark, f"{landing}/*", out, ck, files_per_trigger=1))
+    got = spark.read.schema(schemas.WINDOW_METRICS).parquet(f"{out}/signal_window_metrics")
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in window_metrics(everything).collect()])
+    assert [r.sample_index for r in spark.read.parquet(f"{out}/late_samples").collect()] == [7]
+    st.drain(st.start_sessions(spark, f"{landing}/*", f"{out}/s", f"{ck}/s", files_per_trigger=1))
+    assert_same_rows([tuple(r) for r in spark.read.parquet(f"{out}/s/capture_sessions").collect()], [tuple(r) for r in capture_sessions(everything).collect()])
+
+
 def test_ingest_exactly_once_across_restart(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     _write(spark, landing, 0)
