@@ -3,9 +3,9 @@
 A turn becomes ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break.  Control
 strings inside roles and texts are escaped by one backslash after their ``<``, which reading removes.
 
-Prefix sums of turn sizes deal the turns into windows at turn boundaries.  A size is an estimate of
-tokens: a token for every two UTF-8 bytes, which also holds for text without spaces, plus the marks.
-Each later window repeats the system turn and a limited history as far as its budget allows; only
+Prefix sums of turn sizes deal the turns into windows at turn boundaries.  A size is a turn's formatted
+length in UTF-8 bytes: a byte-level tokenizer never makes more tokens of it, whatever the language.
+Each later window repeats the system turn and, as far as its budget allows, a limited history; only
 assistant texts that appear for the first time are under the loss mask.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MARKS = 6
+MARKS = len("<|im_start|>\n<|im_end|>\n")
 
 
 def escape(text: Column) -> Column:
@@ -25,28 +25,29 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 128) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 4096, history: int = 512) -> DataFrame:
     """One row per window: conv_id, window, text, repeated (leading turns seen before) and
     loss, an array of (start, length) in code points of ``text``.
 
-    No window exceeds ``budget`` estimated tokens, repeated turns included, unless it holds nothing but a
-    single turn that is larger by itself.  A window repeats the system turn and up to ``history`` of
-    what precedes it; a system turn of more than a quarter of the budget only where it fits.
+    No window exceeds ``budget`` tokens, repeated turns included, unless it holds nothing but a single
+    turn that is larger by itself.  Every window repeats the system turn, unless that doesn't fit beside the
+    window's only turn, and up to ``history`` of what precedes it.
 
     The budget less what is repeated makes two strides.  Turns that start within the same stride of the
     prefix sum share a window, and a turn longer than a stride has its own.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored.  Rows are ordered by turn,
-    then role and text; nulls count as empty and repeated rows stay.  The first turn of a conversation is retained if its role is system."""
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    then role and text; nulls count as empty, a null conv_id names a conversation as well, and repeated rows stay.  The first turn of a conversation is retained if its role is system."""
+    rows = turns.select(F.struct("conv_id").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    size = F.ceil((F.octet_length(escape(F.col("role"))) + F.octet_length(escape(F.col("text")))) / 2) + MARKS
+    size = (F.octet_length(escape(F.col("role"))) + F.octet_length(escape(F.col("text"))) + MARKS).cast("long")
     rows = rows.select("*", F.row_number().over(order).alias("place"), size.alias("size"))
     before = Window.partitionBy("conv_id").orderBy("place")
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
     system_size = F.first(F.when(is_system, F.col("size")).otherwise(0)).over(before)
     rows = rows.withColumn("start", F.sum("size").over(before) - F.col("size")).withColumn("system_size", system_size)
-    stride = (budget - history - F.when(F.col("system_size") * 4 <= budget, F.col("system_size")).otherwise(0)) / 2
+    reserved = F.when(F.col("system_size") < budget, F.col("system_size")).otherwise(0)
+    stride = F.greatest(F.lit(1), (budget - history - reserved) / 2)
     rows = rows.withColumn("cell", F.floor(F.col("start") / stride)).withColumn("long", F.col("size") > stride)
     same = (F.lag("cell").over(before) == F.col("cell")) & ~F.lag("long").over(before) & ~F.col("long")
     rows = rows.withColumn("opens", F.when(F.col("place") == 1, 0).when(same, 0).otherwise(1))
@@ -79,7 +80,7 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 12
         shown.withColumn("span", span)
         .groupBy("conv_id", "window")
         .agg(parts.alias("parts"), F.count_if(~F.col("fresh")).alias("repeated"))
-        .select("conv_id", "window", F.array_join("parts.shown", "").alias("text"), "repeated", F.filter("parts.span", lambda s: s.isNotNull()).alias("loss"))
+        .select("conv_id.conv_id", "window", F.array_join("parts.shown", "").alias("text"), "repeated", F.filter("parts.span", lambda s: s.isNotNull()).alias("loss"))
     )
 
 

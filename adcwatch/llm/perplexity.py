@@ -18,17 +18,27 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adcwatch.operators.joins import broadcast_if_small
+
 ORDER = 4
-BLOCK_CHARS = 24_000_000
+#: Characters that a task scores at a time.  Longer texts are cut into chunks.
+BLOCK_CHARS = 4_000_000
 #: Units of average trusted text that every document's mean is padded with, so that short ones don't swing.
 PADDING = 200
 #: The bound lies so many times the distance from the median to the 90th percentile above the median.
 SPREAD = 8.0
 
 
-def grams_of(text: str) -> np.ndarray:
-    """The n-grams of a text as longs, one for each unit, the first ones padded with zeros."""
-    units = np.frombuffer(("\0" * (ORDER - 1) + text).encode("utf-16-le", "surrogatepass"), "<u2").astype(np.int64)
+def chunks(text: str, size: int) -> Iterator[bytes]:
+    """A text's UTF-16 units in chunks of at most ``size``.  Each begins with the units before it that its first
+    n-gram needs, which are zeros at the start of the text."""
+    units = ("\0" * (ORDER - 1) + text).encode("utf-16-le", "surrogatepass")
+    return (units[2 * at : 2 * (at + size + ORDER - 1)] for at in range(0, max(1, len(units) // 2 - ORDER + 1), size))
+
+
+def grams_of(chunk: bytes) -> np.ndarray:
+    """The n-grams of a chunk as longs, one for each unit of the text in it."""
+    units = np.frombuffer(chunk, "<u2").astype(np.int64)
     n = len(units) - ORDER + 1
     packed = units[:n].copy()
     for i in range(1, ORDER):
@@ -37,18 +47,18 @@ def grams_of(text: str) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compress texts, since they are shuffled."""
+    """Cut texts into chunks and compress these, since they are shuffled."""
     squeeze = zstandard.ZstdCompressor(level=3).compress
     for b in batches:
-        yield b.assign(text=[squeeze(t.encode()) for t in b["text"]])
+        cut = b.assign(text=[[squeeze(c) for c in chunks(t, BLOCK_CHARS // 4)] for t in b["text"]])
+        yield cut.assign(chunk=[list(range(len(t))) for t in cut["text"]]).explode(["text", "chunk"])
 
 
-def _texts(packed: pd.Series) -> Iterator[str]:
-    expand = zstandard.ZstdDecompressor().decompress
-    return (expand(t).decode() for t in packed)
+def _expand(packed: pd.Series) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, packed)
 
 
-def _counted(texts: Iterator[str]) -> Iterator[pd.DataFrame]:
+def _counted(texts: Iterator[bytes]) -> Iterator[pd.DataFrame]:
     """Distinct n-grams with their counts, merged over about 4 million units at a time."""
     held, size = [], 0
 
@@ -101,11 +111,11 @@ def _score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     known = known.sort_values("gram")
     grams, logs = known["gram"].to_numpy(), known["log_p"].to_numpy()
     sums, sizes = [], []
-    for text in _texts(texts["text"]):
+    for text in _expand(texts["text"]):
         own = grams_of(text)
         sums.append(float(logs[np.searchsorted(grams, own)].sum()) if len(own) else 0.0)
         sizes.append(len(own))
-    return pd.DataFrame({"id": texts["id"], "lang": texts["lang"], "n_units": sizes, "log_p": sums})
+    return texts[["id", "lang", "key", "chunk"]].assign(n_units=sizes, log_p=sums)
 
 
 def judge_perplexity(
@@ -120,22 +130,25 @@ def judge_perplexity(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     ids = trusted.select(F.col(id_col).alias("id")).distinct()
-    packed = rows.mapInPandas(_pack, f"id {kind}, lang string, text binary")
+    packed = rows.withColumn("key", F.xxhash64("text")).mapInPandas(_pack, f"id {kind}, lang string, text binary, key long, chunk int")
 
-    counted = packed.join(ids, "id", "left_semi").select("text").mapInPandas(lambda bs: _counted(t for b in bs for t in _texts(b["text"])), "gram long, n long")
-    present = rows.select("text").mapInPandas(lambda bs: _counted(t for b in bs for t in b["text"]), "gram long, n long")
+    counted = packed.join(ids, "id", "left_semi").select("text").mapInPandas(lambda bs: _counted(t for b in bs for t in _expand(b["text"])), "gram long, n long")
+    present = rows.select("text").mapInPandas(lambda bs: _counted(c for b in bs for t in b["text"] for c in chunks(t, BLOCK_CHARS)), "gram long, n long")
     tally = counted.union(present.select("gram", F.lit(0).cast("long"))).groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     model = _probabilities(tally.select("gram"), tally.where("n > 0"), ORDER).select("gram", F.log("p").alias("log_p")).checkpoint()
 
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = packed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(size // BLOCK_CHARS + 1)))
+    blocks = packed.withColumn("block", F.pmod(F.xxhash64("id", "chunk"), F.lit(size // BLOCK_CHARS + 1)))
     schema = "block long, gram long"
     asked = blocks.groupBy("block").applyInPandas(
-        lambda key, b: pd.DataFrame({"gram": pd.unique(np.concatenate([c["gram"].to_numpy() for c in _counted(_texts(b["text"]))] or [np.array([], np.int64)]))}).assign(block=key[0])[["block", "gram"]],
+        lambda key, b: pd.DataFrame({"gram": pd.unique(np.concatenate([c["gram"].to_numpy() for c in _counted(_expand(b["text"]))] or [np.array([], np.int64)]))}).assign(block=key[0])[["block", "gram"]],
         schema,
     )
     answers = asked.join(model, "gram").groupBy("block")
-    scored = blocks.groupBy("block").cogroup(answers).applyInPandas(_score, f"id {kind}, lang string, n_units long, log_p double").checkpoint()
+    parts = blocks.groupBy("block").cogroup(answers).applyInPandas(_score, f"id {kind}, lang string, key long, chunk int, n_units long, log_p double")
+    copies = F.count_if(F.col("chunk") == 0)  # repeated rows add up and are told apart again
+    whole = parts.groupBy("id", "lang", "key").agg(F.sum("n_units").alias("n"), F.sum("log_p").alias("p"), copies.alias("copies"))
+    scored = whole.selectExpr("id", "lang", "n div copies AS n_units", "p / copies AS log_p", "explode(sequence(1, copies))").drop("col").checkpoint()
 
     known = scored.join(ids, "id", "left_semi").where("n_units > 0")
     average = F.coalesce(known.agg(F.sum("log_p") / F.sum("n_units")).scalar(), F.lit(0.0))
@@ -144,7 +157,7 @@ def judge_perplexity(
     quantiles = F.percentile_approx(padded, [0.5, 0.9], 10_000).alias("q")
     by_lang = known.groupBy("lang").agg(quantiles).select("lang", bound.alias("own"))
     overall = known.agg(quantiles).select(bound.alias("bound")).scalar()
-    judged = scored.join(by_lang, "lang", "left").select(
+    judged = scored.join(broadcast_if_small(by_lang), "lang", "left").select(
         F.col("id").alias(id_col), F.col("lang").alias(lang_col), "n_units", F.exp(padded).alias("perplexity"), F.exp(F.coalesce("own", overall)).alias("bound")
     )
     return judged.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("bound"), F.lit(True)))

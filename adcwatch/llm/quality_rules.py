@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adcwatch.operators.joins import broadcast_if_small
+
 BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEATED = 50  # per cent of a document's words that lie in repeated windows
@@ -27,6 +29,8 @@ PRIOR = 0.1
 MIN_QUANTILE = 0.005
 #: With fewer scored trusted documents, a language has no bound.
 MIN_TRUSTED = 20
+#: Ids of trusted documents that are sent to every executor, about 30 MB; beyond that, texts are shuffled to find them.
+MAX_BROADCAST = 1_000_000
 
 WORDS = r"array_remove(split(coalesce(text, ''), '[ \\t-\\r]+'), '')"
 WORD_CHARS = r"length(regexp_replace(coalesce(text, ''), '[ \\t-\\r]+', ''))"
@@ -47,15 +51,14 @@ FEATURES = f"""concat(
 HALF = "int(pmod(xxhash64(coalesce(text, '')), 2))"
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def log_ratios(docs: DataFrame) -> DataFrame:
     """One row: ``langs``, the languages with trusted text, and ``ratios``, the log-likelihood ratios of
     trusted to all text for each language, half and bucket, in this order.
 
-    ``docs`` has id, lang and text, ``trusted`` the ids of trusted documents.  Counts cover every
+    ``docs`` has lang, text and trusted, which is 1 for trusted documents.  Counts cover every
     document.  The ratios for one half count the trusted documents of the other; they are null if it
     has none.  The size depends on the number of languages only."""
-    marked = docs.join(trusted.select("id").distinct().withColumn("trusted", F.lit(1)), "id", "left")
-    features = marked.selectExpr("lang", f"IF(trusted = 1, {HALF}, NULL) AS half", f"{WORDS} AS words").selectExpr("lang", "half", f"explode({FEATURES}) AS bucket")
+    features = docs.selectExpr("lang", f"IF(trusted = 1, {HALF}, NULL) AS half", f"{WORDS} AS words").selectExpr("lang", "half", f"explode({FEATURES}) AS bucket")
     counts = features.groupBy("lang", "bucket").agg(F.count("*").alias("raw"), F.count_if(F.col("half") == 1).alias("other0"), F.count_if(F.col("half") == 0).alias("other1")).checkpoint()
     langs = counts.groupBy("lang").agg(*[F.sum(c).alias(f"{c}_sum") for c in ("raw", "other0", "other1")]).where("other0_sum + other1_sum > 0")
     every = F.broadcast(langs).crossJoin(docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")))
@@ -85,8 +88,9 @@ def judge_quality(
     row = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if with_rows else []
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang")
     texts = docs.select(F.col(id_col).alias("id"), lang, F.col(text_col).cast("string").alias("text"), *row)
-    ids = trusted.select(F.col(id_col).alias("id")).distinct()
-    tables = log_ratios(texts.select("id", "lang", "text"), ids).checkpoint()
+    ids = trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(1)).checkpoint()
+    texts = texts.join(broadcast_if_small(ids, MAX_BROADCAST), "id", "left")
+    tables = log_ratios(texts).checkpoint()
     first = F.expr(f"(array_position(langs, lang) - 1) * {2 * BUCKETS} + {HALF} * {BUCKETS}")
     measured = (
         texts.withColumn("langs", tables.select("langs").scalar())
@@ -108,11 +112,11 @@ def judge_quality(
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED)
     measured = measured.withColumn("base_failed", failed)
     slim = measured.drop("row").checkpoint()
-    passed = slim.where("NOT base_failed AND score IS NOT NULL").join(ids, "id", "left_semi")
+    passed = slim.where("NOT base_failed AND score IS NOT NULL AND trusted = 1")
     bounds = passed.groupBy("lang").agg(F.percentile_approx("score", MIN_QUANTILE, 10_000).alias("bound"), F.count("*").alias("n")).where(F.col("n") >= MIN_TRUSTED)
     rows = (measured if with_rows else slim).join(F.broadcast(bounds.select("lang", "bound")), "lang", "left")
     # The always true term stops the optimizer from copying the measures into a caller's filter on `kept`,
     # where every word would compute them anew.
     once = F.monotonically_increasing_id() >= 0
     judged = rows.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= F.col("bound"), F.lit(True)) & once)
-    return judged.withColumn("score", F.coalesce("score", F.lit(0.0))).drop("lang", "bound").withColumnRenamed("id", id_col)
+    return judged.withColumn("score", F.coalesce("score", F.lit(0.0))).drop("lang", "trusted", "bound").withColumnRenamed("id", id_col)

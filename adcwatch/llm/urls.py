@@ -18,7 +18,10 @@ TOKEN = "[a-z0-9]+"
 
 
 class Rule(NamedTuple):
-    """A verdict for URLs whose host and path match ``pattern``; ``tokens`` are whole tokens that every match contains."""
+    """A verdict for URLs whose host and path match ``pattern``.
+
+    Each of the ``tokens`` must appear in every match as a whole: with no letter or digit before or after it
+    there.  A rule without tokens runs on every URL."""
 
     verdict: str
     name: str
@@ -28,17 +31,25 @@ class Rule(NamedTuple):
 
 def site(verdict: str, place: str) -> Rule:
     """A rule for a host with its subdomains and a path prefix, such as ``example.org/docs/``."""
-    whole = re.findall(TOKEN, re.sub("[A-Za-z0-9]+$", "", place))
+    whole = re.findall(TOKEN, re.sub("[a-z0-9]+$", "", place.lower()))  # the last one may go on in a URL
     return Rule(verdict, place, rf"(?:[^/]*\.)?{re.escape(place)}", tuple(whole))
 
 
+def host_word(verdict: str, word: str) -> Rule:
+    """A rule for hosts with this word between dots and hyphens."""
+    return Rule(verdict, "", rf"(?:[^/]*[.-])?{word}[.-]", (word,))
+
+
+def folder(verdict: str, *names: str) -> Rule:
+    """A rule for paths that hold these folders in a row."""
+    return Rule(verdict, "", rf".*?/{'/'.join(names)}/", names)
+
+
 SITES = [site("allow", "org/"), site("block", "example.org/es/"), site("block", "example.org/en/1"), site("allow", "com/fr/"), site("block", "com/de/")]
-#: For pages that no site rule covers: advertising, tracking and link-farm addresses.
+#: For pages that no site rule covers: advertising, tracking, and the usual trades of link farms.
 PATTERNS = [
-    Rule("block", "", r".*/ads?/", ("ads",)),
-    Rule("block", "", r"(?:[^/]*\.)?(?:[^/.]*-)?adserver\.", ("adserver",)),
-    Rule("block", "", r"(?:[^/]*[.-])?spam[.-]", ("spam",)),
-    Rule("block", "", r".*/track/click", ("track", "click")),
+    *[host_word("block", word) for word in ("ads", "adserver", "adult", "bets", "betting", "casino", "pills", "poker", "spam")],
+    *[folder("block", *names) for names in (("ad",), ("ads",), ("banner",), ("track", "click"), ("track", "clicks"))],
 ]
 
 

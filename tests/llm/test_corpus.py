@@ -129,6 +129,16 @@ def test_perplexity_separates_symbol_junk(spark):
     assert [kept[i] for i in range(len(rows))] == [True] * len(texts) + [False] * len(junk) + [True, True]
 
 
+def test_perplexity_of_texts_in_chunks(spark, monkeypatch):
+    texts = [t for t in made_up_texts() if t] + ["a𝄞b" * 40]  # with characters of two units
+    table = spark.createDataFrame([(i % 40, t, "xx") for i, t in enumerate([*texts, texts[9], texts[9]])], "doc_id long, text string, lang string")
+    judge = lambda: sorted((r.doc_id, r.n_units, round(r.perplexity, 9), r.kept) for r in perplexity.judge_perplexity(table, table.where("doc_id < 30")).collect())
+    whole = judge()
+    monkeypatch.setattr(perplexity, "BLOCK_CHARS", 400)
+    assert judge() == whole and len(whole) == len(texts) + 2
+    assert sum(n for _, n, _, _ in whole) == sum(len(t.encode("utf-16-le")) // 2 for t in [*texts, texts[9], texts[9]])
+
+
 def test_curve_steps_and_even_shards(docs, monkeypatch):
     monkeypatch.setattr(sharding, "BITS", 3)
     points = docs.sparkSession.range(512).selectExpr("array(int(id div 64), int(id div 8 % 8), int(id % 8)) AS point")
@@ -156,18 +166,24 @@ def test_conversations_read_back_from_windows(spark):
         assert r.loss_sha256 == hashlib.sha256(masked.encode()).hexdigest()
 
 
-def test_windows_keep_their_budget(spark):
-    # Made-up turns without spaces, of very different sizes; one is larger than a window.
+@pytest.mark.parametrize("budget", [1024, 4096])
+def test_windows_keep_their_budget_and_the_system_turn(spark, budget):
+    # Made-up turns without spaces, of very different sizes and rare characters; one is larger than a window.
     chance = random.Random(6)
-    rows = [(c, t, ("system", "user", "assistant")[min(t, 1 + t % 2)], chance.choice("x語") * chance.choice((5, 90, 400))) for c in range(8) for t in range(40)]
-    rows.append((0, 40, "user", "y" * 5000))
-    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-
-    def tokens(text: str) -> float:
-        return sum(len(turn.replace("<|im_start|>", "").encode()) / 2 + 5 for turn in text.split("<|im_end|>\n") if turn)
-
-    over = [w for w in windows if tokens(w.text) > 1024]
-    assert [(w.conv_id, w.text.count("<|im_end|>")) for w in over] == [(0, 1)]
+    rows = [(c or None, t, ("user", "assistant")[t % 2], chance.choice("x語𝄞") * chance.choice((5, 30, 90))) for c in range(8) for t in range(1, 40)]
+    rows += [(c or None, 0, "system", f"rules {c} " + "z" * (0, 100, 300, 500, 700, 900, 1200, 1500)[c]) for c in range(8)]
+    rows.append((2, 40, "user", "y" * 5000))
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget, budget // 8).collect()
+    encoder = Tokenizer.from_file(TOKENIZER)
+    over = [w for w in windows if len(encoder.encode(w.text, add_special_tokens=False).ids) > budget or len(w.text.encode()) > budget]
+    alone = [(c or None, text) for c, _, _, text in rows if len(text.encode()) + 30 > budget]  # turns larger than a window
+    assert len(over) == len(alone) > 0 and all(w.text.count("<|im_end|>") == 1 and (w.conv_id, w.text.split("\n")[1].removesuffix("<|im_end|>")) in alone for w in over)
+    assert {w.conv_id for w in windows} == {None, *range(1, 8)}
+    marks = len("<|im_start|>system\n<|im_end|>\n")
+    for w in windows:
+        system = next(text for c, t, _, text in rows if c == w.conv_id and t == 0)
+        alone = w.text.count("<|im_end|>") == 1
+        assert w.text.startswith(f"<|im_start|>system\n{system}") or alone and len(w.text.encode()) + len(system) + marks > budget
     assert sum(w.repeated > 0 for w in windows) > len(windows) / 2
 
 
@@ -185,6 +201,29 @@ def test_url_verdicts(spark):
     assert [tuple(r)[1:] for r in sorted(urls.judge_urls(pages).collect())] == list(cases.values())
 
 
+def test_url_index_finds_what_running_every_rule_finds(spark):
+    chance = random.Random(8)
+    pieces = ["ad", "ads", "ADS", "ad-s", "track", "click", "clicks", "clicked", "casino", "casinos", "en", "1", "12", "es", "fr", "de", "é", "banner", "x.ads", ""]
+    hosts = ["example.org", "www.Example.org", "casino-win.example.net", "ads.example.com", "myads.example.com", "spam.org", "a.com", "xcasino.net", "cheap-pills.example.com"]
+    addresses = [f"https://{chance.choice(hosts)}/{'/'.join(chance.choices(pieces, k=chance.randint(0, 5)))}{chance.choice(('', '/', '?q=/ads/'))}" for _ in range(3000)]
+
+    def plain(host: str, path: str) -> tuple:
+        fits = [r for r in urls.SITES if re.match(r.pattern, host + path, re.DOTALL)]
+        if fits:
+            longest = max(fits, key=lambda r: len(r.name))
+            return longest.name, longest.verdict
+        return None, "block" if any(re.match(r.pattern, host + path, re.DOTALL) for r in urls.PATTERNS) else "allow"
+
+    pages = spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(pages).collect()}
+    for i, address in enumerate(addresses):
+        host, path = re.match(r"https://([^/]*)([^?]*)", address).groups()
+        assert found[i] == plain(host.lower(), path), address
+    assert 500 < sum(rule is None and verdict == "block" for rule, verdict in found.values()) < 2000
+    some = {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(pages.where("page_id % 50 = 7")).collect()}  # whatever other rows there are
+    assert some == {i: found[i] for i in some}
+
+
 def test_similar_vectors(spark):
     a, b = [1.0] + [0.0] * 7, [1.0, 0.1] + [0.0] * 6
     rows = [(0, a), (1, [2 * x for x in a]), (2, b), (3, b), (4, None), (5, [0.0] * 8), (6, [float("nan")] * 8), (7, [None] * 8), (8, [-x for x in a]), (9, [])]
