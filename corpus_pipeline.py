@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcwatch.llm import minhash, packing, perplexity, quality_rules, queries
+from adcwatch.operators.joins import broadcast_if_small
 from adcwatch.session import new_work_dir
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose id is not rejected.  Ids are broadcast up to a counted million, so that texts stay in place."""
+    return docs.join(broadcast_if_small(rejected.select("doc_id").checkpoint(), 1_000_000), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_well_formed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop short, repetitive and symbol-ridden documents."""
     judged = quality_rules.judge_quality(docs, queries.trusted_documents(spark, tables_dir), with_rows=True)
@@ -22,13 +28,13 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def keep_fluent(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language."""
     judged = perplexity.judge_perplexity(docs, queries.trusted_documents(spark, tables_dir))
-    return docs.join(judged.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, judged.where("NOT kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     groups = minhash.near_duplicates(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, groups.where("NOT kept"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
