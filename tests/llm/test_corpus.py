@@ -182,8 +182,9 @@ def test_windows_keep_their_budget_and_the_system_turn(spark, budget):
     marks = len("<|im_start|>system\n<|im_end|>\n")
     for w in windows:
         system = next(text for c, t, _, text in rows if c == w.conv_id and t == 0)
-        alone = w.text.count("<|im_end|>") == 1
-        assert w.text.startswith(f"<|im_start|>system\n{system}") or alone and len(w.text.encode()) + len(system) + marks > budget
+        fresh = w.text.split("<|im_end|>\n")[w.repeated : -1]  # the rest are repeated turns
+        no_room = len(fresh) == 1 and len(fresh[0].encode()) + len("<|im_end|>\n") + len(system) + marks > budget
+        assert w.text.startswith(f"<|im_start|>system\n{system}") or no_room
     assert sum(w.repeated > 0 for w in windows) > len(windows) / 2
 
 
