@@ -59,7 +59,7 @@ def _expand(packed: pd.Series) -> Iterator[bytes]:
 
 
 def _counted(texts: Iterator[bytes]) -> Iterator[pd.DataFrame]:
-    """Distinct n-grams with their counts, merged over about 4 million units at a time."""
+    """Distinct n-grams with their counts, merged over about 2 million units at a time."""
     held, size = [], 0
 
     def merged() -> pd.DataFrame:
@@ -69,7 +69,7 @@ def _counted(texts: Iterator[bytes]) -> Iterator[pd.DataFrame]:
     for text in texts:
         held.append(grams_of(text))
         size += len(held[-1])
-        if size > 4_000_000:
+        if size > 2_000_000:
             yield merged()
             held, size = [], 0
     if size:
