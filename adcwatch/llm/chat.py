@@ -30,8 +30,8 @@ def format_conversations(turns: DataFrame, budget: int = 4096, history: int = 51
     loss, an array of (start, length) in code points of ``text``.
 
     No window exceeds ``budget`` tokens, repeated turns included, unless it holds nothing but a single
-    turn that is larger by itself.  Every window repeats the system turn, unless that doesn't fit beside the
-    window's only turn, and up to ``history`` of what precedes it.
+    turn that is larger by itself.  Every window repeats the system turn, unless that is larger than a window
+    or doesn't fit beside the window's only turn, and up to ``history`` of what precedes it.
 
     The budget less what is repeated makes two strides.  Turns that start within the same stride of the
     prefix sum share a window, and a turn longer than a stride has its own.

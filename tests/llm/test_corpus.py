@@ -184,7 +184,7 @@ def test_windows_keep_their_budget_and_the_system_turn(spark, budget):
         system = next(text for c, t, _, text in rows if c == w.conv_id and t == 0)
         fresh = w.text.split("<|im_end|>\n")[w.repeated : -1]  # the rest are repeated turns
         no_room = len(fresh) == 1 and len(fresh[0].encode()) + len("<|im_end|>\n") + len(system) + marks > budget
-        assert w.text.startswith(f"<|im_start|>system\n{system}") or no_room
+        assert w.text.startswith(f"<|im_start|>system\n{system}") or no_room or len(system) + marks > budget
     assert sum(w.repeated > 0 for w in windows) > len(windows) / 2
 
 
