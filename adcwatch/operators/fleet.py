@@ -8,26 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcwatch.config import NORMAL
-from adcwatch.functions.rules import is_valid_sample
+from adcwatch.functions.rules import clipping_flag, is_valid_sample
+from adcwatch.functions.time import EPOCH_NTZ
 from adcwatch.operators.joins import broadcast_if_small
-from adcwatch.operators.metrics import valid_samples
+from adcwatch.operators.metrics import valid_samples, window_metrics
 from adcwatch.operators.registry import current_registration
 from adcwatch.schemas import SERIES_KEY
 
 ATTRIBUTES = ("model", "site", "firmware", "adc_resolution", "sample_rate_hz")
 
 
-def device_report(raw: DataFrame, windows: DataFrame, devices: DataFrame, anomalies: DataFrame) -> DataFrame:
+def device_report(raw: DataFrame, devices: DataFrame, anomalies: DataFrame) -> DataFrame:
     """One row per device id that any table holds: registration, data received, signal quality, worst channel and
     logged anomalies.  Rows without a device id are left out.
 
-    Every table is reduced to a row per device first, so a busy device costs no more than others."""
-    anomalous = F.count_if(F.col("quality_label") != NORMAL)
-    channels = windows.groupBy(*SERIES_KEY).agg(F.count("*").alias("w"), anomalous.alias("a"))
+    One pass over the samples makes windows that also count their invalid rows.  Every table is reduced to
+    a row per device before they meet, so a busy device costs no more than others."""
+    rows = raw.withColumns({
+        "voltage": F.when(is_valid_sample(), F.col("voltage")), "seen": F.col("event_time"), "event_time": F.coalesce("event_time", F.expr(EPOCH_NTZ)),
+    })
+    counts = {"valid": F.count("voltage"), "seen": F.max("seen")}
+    windows = window_metrics(rows, clipped=clipping_flag() & F.col("voltage").isNotNull(), assume_valid=True, extra=counts, extra_columns=("seen",))
+    whole = F.col("valid") > 0
+    channels = windows.groupBy(*SERIES_KEY).agg(
+        F.count_if(whole).alias("w"), F.count_if(whole & (F.col("quality_label") != NORMAL)).alias("a"),
+        F.sum("samples_count").alias("samples"), F.sum("valid").alias("valid"), F.max("seen").alias("seen"),
+    )
+    order = F.when(F.col("w") > 0, F.struct(-F.try_divide("a", "w"), -F.col("w"), "channel_id"))
     parts = [
-        raw.groupBy("device_id").agg(F.count("*").alias("samples"), F.count_if(~is_valid_sample()).alias("invalid_samples"), F.max("event_time").alias("last_event_time")),
         channels.groupBy("device_id").agg(
-            F.sum("w").alias("windows"), F.sum("a").alias("anomaly_windows"), F.min_by("channel_id", F.struct(-F.col("a") / F.col("w"), -F.col("w"), "channel_id")).alias("worst")
+            F.sum("samples").alias("samples"), (F.sum("samples") - F.sum("valid")).alias("invalid_samples"), F.max("seen").alias("last_event_time"),
+            F.sum("w").alias("windows"), F.sum("a").alias("anomaly_windows"), F.min_by("channel_id", order).alias("worst"),
         ),
         current_registration(devices, ("model", "site", "retired_at")).withColumn("registered", F.lit(True)),
         anomalies.groupBy("device_id").agg(F.count("*").alias("logged_anomalies")),

@@ -50,7 +50,7 @@ def converter_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintenance report for the whole fleet."""
     devices, anomalies = read_devices(spark, table_path(tables_dir, "adc_devices")), read_anomalies(spark, table_path(tables_dir, "anomaly_events"))
-    return fleet.device_report(raw_table(spark, tables_dir), signal_window_metrics(spark, tables_dir), devices, anomalies)
+    return fleet.device_report(raw_table(spark, tables_dir), devices, anomalies)
 
 
 SNR_LEVEL_SHIFT_SQL = f"""
