@@ -125,7 +125,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tables = _shared(tables, ["key"]).checkpoint()
 
     members = tables.select("id").distinct()
-    sets = texts.join(members, "id", "left_semi").mapInArrow(_sets, f"id {kind}, shingles array<long>").distinct().checkpoint()
+    sets = texts.join(members, "id", "left_semi").mapInArrow(_sets, f"id {kind}, shingles array<long>")
+    unique = held.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty()
+    sets = (sets if unique else sets.distinct()).checkpoint()  # whole sets are shuffled only where an id has several
 
     # First every member against two members of each table, which joins most groups ...
     alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILARITY
