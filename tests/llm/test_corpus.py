@@ -256,6 +256,41 @@ def test_wrapped_licences(spark):
     assert [[(x.paragraph, x.family) for x in r.licences] for r in sorted(found)] == expected
 
 
+def test_licence_names_and_versions(spark):
+    """Notices that differ from another licence's in a word or two.  The texts are made up from the standard wording."""
+    gnu = "you can redistribute it and/or\nmodify it under the terms of the {}\nas published by the Free Software Foundation; either version {}\nof the License, or any later version."
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    expected = {
+        gnu.format("GNU General Public License", 2): ["GPL-2.0"],
+        gnu.format("GNU General Public License", 3): ["GPL-3.0"],
+        gnu.format("GNU Lesser General Public License", 2.1): ["LGPL-2.1"],
+        gnu.format("GNU Affero General Public License", 3): ["AGPL-3.0"],
+        gnu.format("GNU General Public License", 9): [],
+        commons.format("Attribution"): ["CC-BY-4.0"],
+        commons.format("Attribution-ShareAlike"): ["CC-BY-SA-4.0"],
+        commons.format("Attribution-NoDerivatives"): ["CC-BY-ND-4.0"],
+        "The Apache Software License, Version 1.1": ["Apache-1.1"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": ["ISC"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "This code is not released under the MIT License.": [],
+        "This code is not\nreleased under the MIT License.": [],
+        "The MIT License is popular.": [],
+        "word " * 200_000 + "\nReleased under the MIT License.": ["MIT"],
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = licences.scan_licences(rows.selectExpr("*", "'clash' AS licences")).collect()
+    assert [[x.family for x in r.licences] for r in sorted(found)] == list(expected.values())
+
+
+def test_every_template_names_its_family():
+    model = licences.LicenceModel([])
+    for family, notices in licences.TEMPLATES.items():
+        for notice in notices:
+            plain = notice.replace("{", "").replace("}", "")
+            assert [f for _, f, _ in model.notices(f"This program is {plain}.")[1]] == [family], notice
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     ids = none.select("doc_id")
