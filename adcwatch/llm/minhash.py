@@ -149,7 +149,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     enough = F.least("rest", "other_rest") * (100 + SIMILARITY) >= (F.col("n") + F.col("m")) * SIMILARITY
     cross = met.where("outside").join(others, "token").where("part <> other_part").where(enough)
     untried = cross.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    parts = connected_components(links.union(_linked(untried, sets)))
+    late = _linked(untried, sets).checkpoint()
+    if not late.isEmpty():  # the groups found so far are stars around their smallest id, which take fewer passes
+        parts = connected_components(parts.toDF("a", "b").union(late))
 
     found = classes.select("set_key", "id").join(parts, "id", "left")
     found = found.select("set_key", F.coalesce("component", "id").alias("component"))
