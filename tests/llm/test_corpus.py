@@ -139,6 +139,36 @@ def test_perplexity_of_texts_in_chunks(spark, monkeypatch):
     assert sum(n for _, n, _, _ in whole) == sum(len(t.encode("utf-16-le")) // 2 for t in [*texts, texts[9], texts[9]])
 
 
+def test_perplexity_leaves_texts_in_place(spark, monkeypatch):
+    table = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(made_up_texts())], "doc_id long, text string, lang string")
+    judge = lambda: perplexity.judge_perplexity(table, table.where("doc_id < 30"))
+    values = lambda judged: sorted((r.doc_id, r.n_units, round(r.perplexity, 9), r.kept) for r in judged.collect())
+    shuffled, checkpoint = [], type(table).checkpoint
+
+    def columns(node):
+        kids = [node.children().apply(i) for i in range(node.children().size())]
+        own = [node.output().apply(i).name() for i in range(node.output().size())] if node.nodeName() == "Exchange" else []
+        return own + [c for kid in kids for c in columns(kid)]
+
+    def noted(df, *args):
+        shuffled.extend(columns(df._jdf.queryExecution().executedPlan()))
+        return checkpoint(df, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(table), "checkpoint", noted)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            whole = values(judge())
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "gram" in shuffled and "text" not in shuffled
+    for most in (0, 300):  # all or many n-grams come from the join
+        monkeypatch.setattr(perplexity, "FREQUENT", most)
+        assert values(judge()) == whole
+    monkeypatch.setattr(perplexity, "BROADCAST_IDS", 0)
+    assert values(judge()) == whole
+
+
 def test_curve_steps_and_even_shards(docs, monkeypatch):
     monkeypatch.setattr(sharding, "BITS", 3)
     points = docs.sparkSession.range(512).selectExpr("array(int(id div 64), int(id div 8 % 8), int(id % 8)) AS point")
