@@ -137,6 +137,14 @@ def test_feature_labels_equal_flagship_labels(spark, odd):
     assert feats == flagship
 
 
+def test_more_samples_give_more_feature_tasks(spark, odd, monkeypatch):
+    from adcwatch.operators import learning
+
+    samples = raw.valid(spark, odd)
+    monkeypatch.setattr(learning, "TASK_ROWS", samples.count() // 40)
+    assert learning.window_features(samples, with_mode=False).rdd.getNumPartitions() >= 40
+
+
 def test_a_wild_window_in_a_flat_series_scores_highest(spark):
     level = F.when(F.col("id") == 7, 3.0).otherwise(1.0)
     flat = spark.range(20).select(
